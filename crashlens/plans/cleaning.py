@@ -194,3 +194,103 @@ def raw_outcome_counts(raw_persons: DataFrame) -> DataFrame:
     """Raw person rows per outcome code (NULL a group) and whether the code is a recorded outcome."""
     counts = raw_persons.groupBy("grav").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.withColumn("valid", one_of(F.col("grav"), VALID_OUTCOMES))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names.  Tests compare the Spark plans above with it.
+
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_HOUR_TEXT = f"trim(split_part(hrmn, ':', 1), {_BLANKS})"
+_HOUR_SQL = f"CASE WHEN regexp_full_match({_HOUR_TEXT}, '[+-]?[0-9]+') THEN TRY_CAST({_HOUR_TEXT} AS INTEGER) END"
+
+
+def _decimal_sql(column: str) -> str:
+    text = f"trim(replace({column}, ',', '.'), {_BLANKS})"
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"THEN TRY_CAST({text} AS DOUBLE) END")
+
+
+_DATE_SQL = (
+    "CASE WHEN an BETWEEN 1 AND 9999 AND mois BETWEEN 1 AND 12 AND jour BETWEEN 1 AND 31 "
+    "THEN TRY_CAST(printf('%04d-%02d-%02d', an, mois, jour) AS DATE) END"
+)
+_ACCIDENT_ORDER_SQL = ", ".join(f'"{c}" ASC NULLS LAST' for c in ACCIDENT_ORDER)
+_ROAD_ORDER_SQL = ", ".join(f'"{c}" ASC NULLS LAST' for c in ROAD_ORDER)
+
+# Common table expressions defining the four cleaned tables.
+CLEAN_TABLES_CTE = f"""
+acc_hours AS (SELECT *, {_HOUR_SQL} AS heure FROM accidents),
+acc_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Accident_Id ORDER BY {_ACCIDENT_ORDER_SQL}) AS rn
+  FROM acc_hours WHERE (heure IS NULL OR heure BETWEEN 0 AND 23) AND Accident_Id IS NOT NULL),
+clean_accidents AS (
+  SELECT Accident_Id AS Num_Acc, jour, mois, an, hrmn, lum, dep, com, agg, "int", atm, col, adr,
+         {_decimal_sql('lat')} AS lat, {_decimal_sql('long')} AS long, heure, {_DATE_SQL} AS date_accident
+  FROM acc_ranked WHERE rn = 1),
+clean_persons AS (SELECT DISTINCT * FROM persons WHERE Num_Acc IS NOT NULL AND grav IN (1, 2, 3, 4)),
+road_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Num_Acc ORDER BY {_ROAD_ORDER_SQL}) AS rn
+  FROM roads WHERE Num_Acc IS NOT NULL),
+clean_roads AS (SELECT * EXCLUDE (rn) FROM road_ranked WHERE rn = 1),
+clean_vehicles AS (SELECT DISTINCT * FROM vehicles WHERE Num_Acc IS NOT NULL)"""
+
+CLEAN_ACCIDENTS_SQL = f"WITH {CLEAN_TABLES_CTE} SELECT * FROM clean_accidents"
+CLEAN_PERSONS_SQL = f"WITH {CLEAN_TABLES_CTE} SELECT * FROM clean_persons"
+CLEAN_ROADS_SQL = f"WITH {CLEAN_TABLES_CTE} SELECT * FROM clean_roads"
+CLEAN_VEHICLES_SQL = f"WITH {CLEAN_TABLES_CTE} SELECT * FROM clean_vehicles"
+
+
+def exact_percent_sql(numerator: str, denominator: str) -> str:
+    """DuckDB form of :func:`crashlens.functions.rates.exact_percent` for non-negative counts."""
+    return (f"CASE WHEN {denominator} > 0 THEN "
+            f"((20000 * {numerator} + {denominator}) // (2 * {denominator})) / 100.0 END")
+
+
+CLEANING_AUDIT_SQL = f"""WITH {CLEAN_TABLES_CTE},
+counts AS (
+  SELECT 'accidents' AS table_name, (SELECT count(*) FROM accidents) AS n_raw, (SELECT count(*) FROM clean_accidents) AS n_clean
+  UNION ALL SELECT 'persons', (SELECT count(*) FROM persons), (SELECT count(*) FROM clean_persons)
+  UNION ALL SELECT 'roads', (SELECT count(*) FROM roads), (SELECT count(*) FROM clean_roads)
+  UNION ALL SELECT 'vehicles', (SELECT count(*) FROM vehicles), (SELECT count(*) FROM clean_vehicles))
+SELECT table_name, n_raw, n_clean, n_raw - n_clean AS n_dropped,
+       {exact_percent_sql('(n_raw - n_clean)', 'n_raw')} AS pct_dropped
+FROM counts"""
+
+REJECTED_ACCIDENTS_SQL = f"""WITH acc_hours AS (SELECT *, {_HOUR_SQL} AS heure FROM accidents),
+flagged AS (
+  SELECT *, CASE WHEN heure IS NOT NULL AND heure NOT BETWEEN 0 AND 23 THEN 'hour_out_of_range'
+                 WHEN Accident_Id IS NULL THEN 'null_key' END AS reason
+  FROM acc_hours),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Accident_Id ORDER BY {_ACCIDENT_ORDER_SQL}) AS rn
+  FROM flagged WHERE reason IS NULL)
+SELECT * EXCLUDE (heure) FROM flagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (heure, rn, reason), 'duplicate_key' AS reason FROM ranked WHERE rn > 1"""
+
+_PERSON_COLUMNS_SQL = ", ".join(f'"{c}"' for c in PERSONS.columns)
+REJECTED_PERSONS_SQL = f"""WITH flagged AS (
+  SELECT *, CASE WHEN Num_Acc IS NULL THEN 'null_key'
+                 WHEN grav IS NULL OR grav NOT IN (1, 2, 3, 4) THEN 'invalid_grav' END AS reason
+  FROM persons),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_PERSON_COLUMNS_SQL}) AS rn FROM flagged WHERE reason IS NULL)
+SELECT * FROM flagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (rn, reason), 'duplicate_row' AS reason FROM ranked WHERE rn > 1"""
+
+ACCIDENT_PARSE_AUDIT_SQL = f"""WITH parsed AS (
+  SELECT hrmn, lat, long, {_HOUR_SQL} AS heure, an IS NOT NULL AND mois IS NOT NULL AND jour IS NOT NULL AS date_present,
+         {_DATE_SQL} AS date_accident, {_decimal_sql('lat')} AS lat_value, {_decimal_sql('long')} AS long_value
+  FROM accidents)
+SELECT 'heure' AS field, count(*) FILTER (WHERE hrmn IS NOT NULL) AS n_present,
+       count(*) FILTER (WHERE hrmn IS NOT NULL AND heure IS NULL) AS n_unparsed FROM parsed
+UNION ALL SELECT 'date_accident', count(*) FILTER (WHERE date_present),
+       count(*) FILTER (WHERE date_present AND date_accident IS NULL) FROM parsed
+UNION ALL SELECT 'lat', count(*) FILTER (WHERE lat IS NOT NULL),
+       count(*) FILTER (WHERE lat IS NOT NULL AND lat_value IS NULL) FROM parsed
+UNION ALL SELECT 'long', count(*) FILTER (WHERE long IS NOT NULL),
+       count(*) FILTER (WHERE long IS NOT NULL AND long_value IS NULL) FROM parsed"""
+
+PERSON_OUTCOME_COUNTS_SQL = """SELECT grav, count(*) AS n_rows, coalesce(grav IN (1, 2, 3, 4), false) AS valid
+FROM persons GROUP BY grav"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.joins import heavy_keys, skew_aware_join
 from crashlens.operators.profiles import count_rows, count_where, rollup
+from crashlens.plans.cleaning import CLEAN_TABLES_CTE
 
 KEY = "Num_Acc"
 FACT_COLUMNS = ["Num_Acc", "dep", "atm", "date_accident", "heure", "grav"]
@@ -78,3 +79,11 @@ def accident_outcomes(clean_accidents: DataFrame, clean_persons: DataFrame,
 def persons_of_known_accidents(clean_accidents: DataFrame, outcomes_by_person: DataFrame) -> DataFrame:
     """Rolled-up person rows whose accident survived cleaning (a one-to-one key match)."""
     return outcomes_by_person.join(clean_accidents.select(KEY), KEY, "left_semi")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+PERSON_FACTS_CTE = f"""{CLEAN_TABLES_CTE},
+person_facts AS (
+  SELECT a.Num_Acc, a.dep, a.atm, a.date_accident, a.heure, p.grav
+  FROM clean_accidents a JOIN clean_persons p ON a.Num_Acc = p.Num_Acc)"""
+PERSON_FACTS_SQL = f"WITH {PERSON_FACTS_CTE} SELECT * FROM person_facts"

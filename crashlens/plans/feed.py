@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.profiles import combine, count_rows, count_where
-from crashlens.plans.facts import KILLED
+from crashlens.plans.cleaning import exact_percent_sql
+from crashlens.plans.facts import KILLED, PERSON_FACTS_CTE
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -42,3 +43,21 @@ def feed_batch_reconciliation(feed: DataFrame, outcomes: DataFrame) -> DataFrame
     )
     both = combine(from_feed.unionByName(from_batch), ["dep"], ["n_feed", "n_batch"])
     return both.withColumn("difference", F.col("n_feed") - F.col("n_batch"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# ``timezone('UTC', ts)`` gives the UTC wall-clock time of an instant.
+
+FEED_FILE_SIZES_SQL = """SELECT file_name, timezone('UTC', max(arrived_at)) AS arrived_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE grav = 2) AS n_killed
+FROM person_feed GROUP BY file_name"""
+
+FEED_LATENESS_PROFILE_SQL = """SELECT CAST(datediff('day', date_accident, CAST(timezone('UTC', arrived_at) AS DATE)) AS INTEGER)
+         AS lag_days, count(*) AS n_rows, count(*) FILTER (WHERE grav = 2) AS n_killed
+FROM person_feed GROUP BY ALL"""
+
+FEED_BATCH_RECONCILIATION_SQL = f"""WITH {PERSON_FACTS_CTE},
+both_sides AS (SELECT dep, 1 AS f, 0 AS b FROM person_feed UNION ALL SELECT dep, 0, 1 FROM person_facts)
+SELECT dep, CAST(sum(f) AS BIGINT) AS n_feed, CAST(sum(b) AS BIGINT) AS n_batch,
+       CAST(sum(f) - sum(b) AS BIGINT) AS difference
+FROM both_sides GROUP BY dep"""

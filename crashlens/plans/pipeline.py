@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import reports
 from crashlens.plans.cleaning import (
+    CLEANING_AUDIT_SQL,
     audit,
     check_accidents_well_formed,
     clean_all,
     rejected_accidents,
     rejected_persons,
 )
-from crashlens.plans.facts import accident_outcomes
+from crashlens.plans.facts import PERSON_FACTS_CTE, accident_outcomes
 from crashlens.session import ensure_checkpoint_dir
 from crashlens.sources.schemas import SILVER_TABLES
 from crashlens.sources.tables import read_silver, row_counts, write_table
@@ -80,3 +81,17 @@ def batch_run(spark: SparkSession, raw: dict[str, DataFrame], silver: str, gold:
     write_table(cleaning, audit_path)
     gold_build(spark, silver, gold)
     return spark.read.parquet(audit_path)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+SILVER_BUILD_SQL = CLEANING_AUDIT_SQL
+BATCH_RUN_SQL = CLEANING_AUDIT_SQL
+
+GOLD_BUILD_SQL = f"""WITH {PERSON_FACTS_CTE},
+with_roads AS (SELECT f.*, r.catr FROM person_facts f JOIN clean_roads r ON f.Num_Acc = r.Num_Acc)
+SELECT 'severity_by_weather' AS report, (SELECT count(DISTINCT atm) + max(CASE WHEN atm IS NULL THEN 1 ELSE 0 END) FROM person_facts) AS n_rows
+UNION ALL SELECT 'road_category_profile', (SELECT count(DISTINCT catr) + max(CASE WHEN catr IS NULL THEN 1 ELSE 0 END) FROM with_roads)
+UNION ALL SELECT 'department_death_ranking', (SELECT count(DISTINCT dep) + max(CASE WHEN dep IS NULL THEN 1 ELSE 0 END) FROM person_facts)
+UNION ALL SELECT 'hourly_profile', (SELECT count(DISTINCT heure) + max(CASE WHEN heure IS NULL THEN 1 ELSE 0 END) FROM person_facts)
+UNION ALL SELECT 'weekday_profile', (SELECT count(*) FROM (SELECT dayofweek(date_accident) FROM person_facts GROUP BY ALL))
+UNION ALL SELECT 'weekday_hour_grid', (SELECT count(*) FROM (SELECT dayofweek(date_accident), heure FROM person_facts GROUP BY ALL))"""

@@ -17,7 +17,14 @@ from crashlens.functions.rates import exact_mean, exact_percent
 from crashlens.operators.joins import join_with_hint
 from crashlens.operators.profiles import combine, count_rows, count_where
 from crashlens.operators.ranking import cumulative_percent, rank_desc, ties_at_max, top_n, until_threshold
-from crashlens.plans.facts import KEY, accident_outcomes, person_outcomes, persons_of_known_accidents
+from crashlens.plans.cleaning import exact_percent_sql
+from crashlens.plans.facts import (
+    KEY,
+    PERSON_FACTS_CTE,
+    accident_outcomes,
+    person_outcomes,
+    persons_of_known_accidents,
+)
 
 WET_SURFACE = 2
 
@@ -164,3 +171,108 @@ def severity_by_vehicle_category(clean_accidents: DataFrame, clean_persons: Data
     vehicles = clean_vehicles.select(KEY, "id_vehicule", "catv")
     matched = rolled.join(vehicles, [KEY, "id_vehicule"], "inner")
     return severity(matched, ["catv"])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+# DuckDB numbers weekdays from 0 = Sunday, hence the + 1.
+
+_WEEKDAY_SQL = "CAST(dayofweek(date_accident) + 1 AS INTEGER)"
+
+
+def _severity_sql(dims: str, source: str = "person_facts", order: str = "") -> str:
+    return f"""WITH {PERSON_FACTS_CTE},
+totals AS (SELECT {dims}, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) AS n_killed
+           FROM {source} GROUP BY ALL)
+SELECT *, {exact_percent_sql('n_killed', 'n_persons')} AS pct_killed FROM totals {order}"""
+
+
+_FACTS_WITH_ROADS = "(SELECT f.*, r.catr, r.surf, r.vma FROM person_facts f JOIN clean_roads r ON f.Num_Acc = r.Num_Acc)"
+_PERSONS_OF_ACCIDENTS = ("(SELECT p.*, a.lum, a.col, a.agg FROM clean_persons p "
+                         "JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc)")
+
+SEVERITY_BY_WEATHER_SQL = _severity_sql("atm", order="ORDER BY pct_killed DESC NULLS LAST, atm ASC NULLS LAST")
+DEPARTMENT_WEATHER_SEVERITY_SQL = _severity_sql("dep, atm")
+MONTHLY_PROFILE_SQL = _severity_sql("CAST(month(date_accident) AS INTEGER) AS month", order="ORDER BY month NULLS FIRST")
+WEEKDAY_PROFILE_SQL = _severity_sql(f"{_WEEKDAY_SQL} AS weekday", order="ORDER BY weekday NULLS FIRST")
+SEVERITY_BY_LIGHTING_SQL = _severity_sql("lum", _PERSONS_OF_ACCIDENTS)
+SEVERITY_BY_COLLISION_TYPE_SQL = _severity_sql("col", _PERSONS_OF_ACCIDENTS)
+SEVERITY_BY_URBAN_AREA_SQL = _severity_sql("agg", _PERSONS_OF_ACCIDENTS)
+SEVERITY_BY_USER_CATEGORY_SQL = _severity_sql("catu", _PERSONS_OF_ACCIDENTS)
+SEVERITY_BY_SURFACE_SQL = _severity_sql("surf", _FACTS_WITH_ROADS)
+SEVERITY_BY_SPEED_LIMIT_SQL = _severity_sql("vma", _FACTS_WITH_ROADS)
+WEATHER_ROAD_GRID_SQL = _severity_sql("atm, catr", _FACTS_WITH_ROADS)
+SEVERITY_BY_VEHICLE_CATEGORY_SQL = _severity_sql(
+    "v.catv",
+    "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc "
+    "JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule",
+)
+
+ROAD_CATEGORY_PROFILE_SQL = f"""WITH {PERSON_FACTS_CTE},
+totals AS (
+  SELECT catr, count(*) AS n_persons, CAST(sum(vma) AS BIGINT) AS vma_total, count(vma) AS vma_count,
+         count(*) FILTER (WHERE grav = 2) AS n_killed, count(*) FILTER (WHERE surf = 2) AS n_wet
+  FROM {_FACTS_WITH_ROADS} GROUP BY catr)
+SELECT catr, n_persons,
+       CASE WHEN vma_count > 0 THEN sign(vma_total) * ((20 * abs(vma_total) + vma_count) // (2 * vma_count)) / 10.0 END
+         AS mean_speed_limit,
+       n_killed, {exact_percent_sql('n_wet', 'n_persons')} AS pct_wet
+FROM totals ORDER BY n_killed DESC, catr ASC NULLS LAST"""
+
+DEPARTMENT_DEATH_RANKING_SQL = f"""WITH {PERSON_FACTS_CTE},
+totals AS (
+  SELECT dep, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) AS n_killed,
+         count(*) FILTER (WHERE grav = 3) AS n_hospitalised
+  FROM person_facts GROUP BY dep),
+ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY n_killed DESC) AS INTEGER) AS rank,
+         sum(n_killed) OVER (ORDER BY n_killed DESC, dep ASC NULLS LAST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         sum(n_killed) OVER () AS total
+  FROM totals)
+SELECT dep, n_persons, n_killed, n_hospitalised, rank, {exact_percent_sql('running', 'total')} AS pct_cumulative
+FROM ranked ORDER BY rank, dep ASC NULLS LAST"""
+
+TOP_DEPARTMENTS_BY_DEATHS_SQL = f"SELECT * FROM ({DEPARTMENT_DEATH_RANKING_SQL}) ORDER BY rank, dep ASC NULLS LAST LIMIT 20"
+
+DEPARTMENTS_COVERING_HALF_OF_DEATHS_SQL = f"""SELECT dep, n_killed, pct_cumulative FROM (
+  SELECT *, max(pct_cumulative) OVER (ORDER BY n_killed DESC, dep ASC NULLS LAST
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM ({DEPARTMENT_DEATH_RANKING_SQL}))
+WHERE pct_cumulative IS NOT NULL AND (previous IS NULL OR previous < 50)
+ORDER BY n_killed DESC, dep ASC NULLS LAST"""
+
+HOURLY_PROFILE_SQL = f"""SELECT heure, n_persons, n_killed, pct_killed,
+       CAST(rank() OVER (ORDER BY n_persons DESC) AS INTEGER) AS rank
+FROM ({_severity_sql('heure')}) ORDER BY heure NULLS FIRST"""
+
+WEEKDAY_HOUR_GRID_SQL = f"""WITH {PERSON_FACTS_CTE}
+SELECT {_WEEKDAY_SQL} AS weekday, heure, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) AS n_killed
+FROM person_facts GROUP BY ALL ORDER BY weekday NULLS FIRST, heure NULLS FIRST"""
+
+DEPARTMENT_WEATHER_MEAN_CODE_SQL = f"""WITH {PERSON_FACTS_CTE}
+SELECT dep, atm, count(*) AS n_persons, avg(grav) AS mean_code FROM person_facts GROUP BY dep, atm"""
+
+DEPARTMENT_PEAK_HOUR_SQL = f"""WITH {PERSON_FACTS_CTE},
+counts AS (SELECT dep, heure, count(*) AS n_persons FROM person_facts WHERE heure IS NOT NULL GROUP BY dep, heure)
+SELECT * FROM counts QUALIFY n_persons = max(n_persons) OVER (PARTITION BY dep)"""
+
+DEPARTMENT_ROAD_COUNTS_SQL = f"""WITH {PERSON_FACTS_CTE}
+SELECT a.dep, r.catr, count(*) AS n_accidents
+FROM clean_accidents a JOIN clean_roads r ON a.Num_Acc = r.Num_Acc GROUP BY a.dep, r.catr"""
+
+
+def _accident_counts_sql(by: str, with_persons: bool) -> str:
+    persons = ", CAST(coalesce(sum(s.n_persons), 0) AS BIGINT) AS n_persons" if with_persons else ""
+    return f"""WITH {PERSON_FACTS_CTE},
+per_accident AS (SELECT Num_Acc, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) AS n_killed
+                 FROM person_facts GROUP BY Num_Acc)
+SELECT a.{by}, count(*) AS n_accidents, count(*) FILTER (WHERE s.n_killed > 0) AS n_fatal_accidents{persons}
+FROM clean_accidents a LEFT JOIN per_accident s ON a.Num_Acc = s.Num_Acc GROUP BY a.{by}"""
+
+
+ACCIDENTS_BY_DEPARTMENT_SQL = _accident_counts_sql("dep", True)
+HOURLY_ACCIDENT_COUNTS_SQL = _accident_counts_sql("heure", False)
+
+ACCIDENT_SIZE_DISTRIBUTION_SQL = f"""WITH {PERSON_FACTS_CTE},
+per_accident AS (SELECT Num_Acc, count(*) AS k FROM person_facts GROUP BY Num_Acc)
+SELECT k AS persons_in_accident, count(*) AS n_accidents FROM per_accident GROUP BY k"""

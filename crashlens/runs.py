@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import audits, feed, reports
 from crashlens.plans.cleaning import (
+    CLEAN_ACCIDENTS_SQL,
     audit,
     check_accidents_well_formed,
     clean_accidents as clean_accident_rows,
@@ -21,12 +22,13 @@ from crashlens.plans.cleaning import (
     clean_persons as clean_person_rows,
     clean_roads as clean_road_rows,
     clean_vehicles as clean_vehicle_rows,
+    exact_percent_sql,
     parse_audit,
     raw_outcome_counts,
     rejected_accidents as rejected_accident_rows,
     rejected_persons as rejected_person_rows,
 )
-from crashlens.plans.facts import accident_outcomes, person_facts as person_fact_rows
+from crashlens.plans.facts import PERSON_FACTS_CTE, PERSON_FACTS_SQL, accident_outcomes, person_facts as person_fact_rows
 from crashlens.plans.pipeline import batch_run as run_batch, gold_build as build_gold, silver_build as build_silver
 from crashlens.session import fresh_folder
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA, PERSON_FEED
@@ -338,3 +340,18 @@ def person_facts_shard_export(spark: SparkSession, tables: str, n_shards: int =
 def bronze_counts(spark: SparkSession, tables: str, fmt: str = "parquet") -> DataFrame:
     """Raw row counts of the four tables, as loaded with their declared schemas."""
     return row_counts(load_bronze(spark, tables, fmt), "table_name", "n_rows")
+
+
+# Reference SQL (DuckDB dialect) for the layer jobs, over the raw tables registered as views.
+SILVER_RELOAD_SQL = CLEAN_ACCIDENTS_SQL
+SILVER_DEPARTMENT_SLICE_SQL = f"SELECT * FROM ({CLEAN_ACCIDENTS_SQL}) WHERE dep = '13'"
+SILVER_PARTITION_COUNTS_SQL = f"SELECT dep, count(*) AS n_accidents FROM ({CLEAN_ACCIDENTS_SQL}) GROUP BY dep"
+SEVERITY_BY_WEATHER_FOR_DEPARTMENT_SQL = f"""WITH {PERSON_FACTS_CTE},
+totals AS (SELECT atm, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) AS n_killed
+           FROM person_facts WHERE dep = '75' GROUP BY atm)
+SELECT *, {exact_percent_sql('n_killed', 'n_persons')} AS pct_killed FROM totals
+ORDER BY pct_killed DESC NULLS LAST, atm ASC NULLS LAST"""
+PERSON_FACTS_SHARD_EXPORT_SQL = PERSON_FACTS_SQL
+BRONZE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ("accidents", "roads", "vehicles", "persons")
+)

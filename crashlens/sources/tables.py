@@ -85,16 +85,13 @@ def read_silver(spark: SparkSession, silver: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite") -> None:
     """Write Parquet, replacing earlier output at ``path`` whole.
 
-    For a partitioned layout the rows are first range-partitioned on the partition
-    columns plus the remaining columns' first key, so that a dominant partition value
-    is split over several tasks instead of landing in one, and each task writes few
-    partition directories.
+    For a partitioned layout the rows are first rebalanced on the partition columns:
+    each task then writes few partition directories, and adaptive execution splits a
+    dominant partition value over several tasks (and merges small ones) so that no
+    task or file grows with the skew.
     """
     partition_by = list(partition_by)
-    writer_df = df
-    if partition_by:
-        tiebreak = [c for c in df.columns if c not in partition_by][:1]
-        writer_df = df.repartitionByRange(*partition_by, *tiebreak)
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
