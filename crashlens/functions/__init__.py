@@ -7,7 +7,6 @@ from crashlens.functions.parsing import (
     decimal_comma_is_malformed,
     leading_integer,
     leading_integer_is_malformed,
-    strip_blanks,
 )
 from crashlens.functions.rates import exact_mean, exact_percent, exact_ratio
 
@@ -21,5 +20,4 @@ __all__ = [
     "exact_ratio",
     "leading_integer",
     "leading_integer_is_malformed",
-    "strip_blanks",
 ]

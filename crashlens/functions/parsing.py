@@ -13,30 +13,25 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# An optionally signed base-10 integer, after surrounding white space is removed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A plain decimal number: digits with an optional fractional part, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# A plain decimal number, surrounding white space allowed: digits with an optional
+# fractional part, or a bare fraction.  No exponent, no infinity or NaN.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
 
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_blanks(text: ColumnOrName) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-
-
 def leading_integer(text: ColumnOrName, separator: str = ":") -> Column:
     """Integer read from the text before the first ``separator``.
 
     Without a separator the whole text is read. ``'17:30'`` gives 17,
-    ``'1730'`` gives 1730, ``'0005'`` gives 5, while ``'xx:10'``, ``'17h05'``
-    and values beyond the integer range give NULL.
+    ``'1730'`` gives 1730, ``'0005'`` gives 5, ``' 8:05'`` gives 8, while
+    ``'xx:10'``, ``'17h05'``, ``'1.5'`` and values beyond the integer range give
+    NULL.  Spark's integer cast accepts exactly an optionally signed run of ASCII
+    digits with surrounding white space, so no regular expression is needed.
     """
-    head = strip_blanks(F.substring_index(_col(text), separator, 1))
-    return F.when(head.rlike(INTEGER_PATTERN), head.try_cast("int"))
+    return F.substring_index(_col(text), separator, 1).try_cast("int")
 
 
 def leading_integer_is_malformed(text: ColumnOrName, separator: str = ":") -> Column:
@@ -46,7 +41,7 @@ def leading_integer_is_malformed(text: ColumnOrName, separator: str = ":") -> Co
 
 def decimal_comma(text: ColumnOrName) -> Column:
     """Decimal number written with a comma (or a point) as decimal mark; NULL if unreadable."""
-    normalised = strip_blanks(F.translate(_col(text), ",", "."))
+    normalised = F.translate(_col(text), ",", ".")
     return F.when(normalised.rlike(DECIMAL_PATTERN), normalised.try_cast("double"))
 
 
@@ -57,13 +52,13 @@ def decimal_comma_is_malformed(text: ColumnOrName) -> Column:
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Date of the given parts; NULL if a part is NULL or the day does not exist.
 
-    ``make_date`` raises on 30 February under ANSI mode, so the parts are
-    range-checked first and the text form is parsed with ``try_to_date``.
+    ``make_date`` raises on 30 February under ANSI mode; ``try_make_timestamp_ntz``
+    returns NULL instead, once the year is inside the range it accepts.
     """
     y, m, d = _col(year), _col(month), _col(day)
-    in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(in_range, F.try_to_date(text, "yyyy-MM-dd"))
+    zero = F.lit(0)
+    stamp = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero)
+    return F.when(y.between(1, 9999), stamp.cast("date"))
 
 
 def calendar_date_is_malformed(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
