@@ -173,6 +173,33 @@ def severity_by_vehicle_category(clean_accidents: DataFrame, clean_persons: Data
     return severity(matched, ["catv"])
 
 
+# Age bands of a person at the time of the accident (years), lowest first; the last is open.
+AGE_BANDS = [(0, 17), (18, 24), (25, 34), (35, 44), (45, 54), (55, 64), (65, 74), (75, None)]
+
+
+def age_band(age: Column) -> Column:
+    """Label of the age band (``'18-24'``, ``'75+'``); NULL for an unknown or negative age."""
+    band = F.when(age.isNull() | (age < 0), F.lit(None).cast("string"))
+    for low, high in AGE_BANDS:
+        label = f"{low}+" if high is None else f"{low}-{high}"
+        band = band.when(age >= low if high is None else age.between(low, high), F.lit(label))
+    return band
+
+
+def severity_by_age_group(clean_accidents: DataFrame, clean_persons: DataFrame) -> DataFrame:
+    """Fatality rate per age band: accident year minus the person's birth year."""
+    rolled = person_outcomes(clean_persons, ["an_nais"])
+    with_year = rolled.join(clean_accidents.select(KEY, "an"), KEY, "inner")
+    banded = with_year.withColumn("age_group", age_band(F.col("an") - F.col("an_nais")))
+    lower = F.split(F.col("age_group"), "[-+]").getItem(0).cast("int")
+    return severity(banded, ["age_group"]).orderBy(lower.asc_nulls_last())
+
+
+def severity_by_safety_equipment(clean_accidents: DataFrame, clean_persons: DataFrame) -> DataFrame:
+    """Fatality rate per first safety equipment code of the person (``secu1``)."""
+    return severity_by_person_attribute(clean_accidents, clean_persons, "secu1")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # DuckDB numbers weekdays from 0 = Sunday, hence the + 1.
 
@@ -276,3 +303,18 @@ HOURLY_ACCIDENT_COUNTS_SQL = _accident_counts_sql("heure", False)
 ACCIDENT_SIZE_DISTRIBUTION_SQL = f"""WITH {PERSON_FACTS_CTE},
 per_accident AS (SELECT Num_Acc, count(*) AS k FROM person_facts GROUP BY Num_Acc)
 SELECT k AS persons_in_accident, count(*) AS n_accidents FROM per_accident GROUP BY k"""
+
+_AGE_SQL = "a.an - p.an_nais"
+_AGE_BAND_SQL = "CASE WHEN " + _AGE_SQL + " IS NULL OR " + _AGE_SQL + " < 0 THEN NULL " + " ".join(
+    f"WHEN {_AGE_SQL} >= {low} THEN '{low}+'" if high is None
+    else f"WHEN {_AGE_SQL} BETWEEN {low} AND {high} THEN '{low}-{high}'"
+    for low, high in AGE_BANDS
+) + " END"
+SEVERITY_BY_AGE_GROUP_SQL = _severity_sql(
+    "age_group",
+    f"(SELECT p.grav, {_AGE_BAND_SQL} AS age_group FROM clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc)",
+    order="ORDER BY CAST(regexp_extract(age_group, '^[0-9]+') AS INTEGER) NULLS LAST",
+)
+SEVERITY_BY_SAFETY_EQUIPMENT_SQL = _severity_sql(
+    "secu1", "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc"
+)

@@ -253,6 +253,17 @@ def severity_by_user_category(spark: SparkSession, tables: str) -> DataFrame:
                                                 clean_person_rows(raw["persons"]), "catu")
 
 
+def severity_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
+    raw = _raw(spark, tables)
+    return reports.severity_by_age_group(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]))
+
+
+def severity_by_safety_equipment(spark: SparkSession, tables: str) -> DataFrame:
+    raw = _raw(spark, tables)
+    return reports.severity_by_safety_equipment(clean_accident_rows(raw["accidents"]),
+                                                clean_person_rows(raw["persons"]))
+
+
 def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
     clean = _clean(spark, tables)
     return reports.severity_by_vehicle_category(clean["accidents"], clean["persons"], clean["vehicles"])

@@ -33,12 +33,15 @@ def read_delimited(
     header: bool = True,
     mode: str = "PERMISSIVE",
     enforce_schema: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed scan of delimited text.
 
     Columns bind by position to ``spec.schema``; an empty field is NULL, and in the
     default PERMISSIVE mode a value that does not fit its type becomes NULL instead
-    of failing.  ``mode="FAILFAST"`` makes malformed rows raise instead.
+    of failing.  ``mode="FAILFAST"`` makes malformed rows raise instead.  Files are
+    split across tasks unless ``multi_line=True`` (needed only when quoted fields hold
+    line breaks, and then each file is read by one task).
     """
     return (
         spark.read.schema(spec.schema)
@@ -48,7 +51,7 @@ def read_delimited(
         .option("nullValue", "")
         .option("mode", mode)
         .option("enforceSchema", enforce_schema)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
