@@ -103,3 +103,24 @@ def test_until_threshold_and_ties(spark):
     assert sorted(got) == ["a", "b", "c"]
     grid = spark.createDataFrame([("x", 1, 5), ("x", 2, 5), ("x", 3, 1), ("y", 1, 2)], "g string, h int, n int")
     assert sorted(tuple(r) for r in ties_at_max(grid, ["g"], "n").collect()) == [("x", 1, 5), ("x", 2, 5), ("y", 1, 2)]
+
+
+def test_first_per_key_with_a_key_holding_a_third_of_the_rows(spark):
+    rnd = random.Random(11)
+    rows = [(0 if i % 3 == 0 else i, rnd.randint(0, 5000), rnd.choice(["a", "b", None])) for i in range(30000)]
+    df = spark.createDataFrame(rows, "k long, x int, s string").repartition(16)
+    got = {r["k"]: (r["x"], r["s"]) for r in first_per_key(df, ["k"]).collect()}
+    hot = [r for r in rows if r[0] == 0]
+    best = min(hot, key=lambda r: (r[1], r[2] is None, r[2] or ""))
+    assert got[0] == (best[1], best[2])
+    assert len(got) == len({r[0] for r in rows})
+
+
+def test_skew_aware_join_with_a_key_holding_a_third_of_the_rows(spark):
+    many = spark.range(60000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), "id")
+    one = spark.range(0, 60000, 5).select(F.col("id").alias("k"), (F.col("id") + 1).alias("v"))
+    got = skew_aware_join(many, one, "k", limit=10)
+    want = many.join(one, "k")
+    assert got.count() == want.count()
+    assert got.where("k = 7").count() == 0 or got.where("k = 7").count() == many.where("k = 7").count()
+    assert sorted(map(tuple, got.select("k", "id", "v").collect())) == sorted(map(tuple, want.select("k", "id", "v").collect()))
