@@ -21,7 +21,7 @@ from crashlens.plans.cleaning import (
 from crashlens.plans.facts import PERSON_FACTS_CTE, accident_outcomes
 from crashlens.session import ensure_checkpoint_dir
 from crashlens.sources.schemas import SILVER_TABLES
-from crashlens.sources.tables import read_silver, row_counts, write_table
+from crashlens.sources.tables import read_silver, row_counts, write_table, write_tables
 
 GOLD_REPORTS = (
     "severity_by_weather",
@@ -42,10 +42,10 @@ def silver_build(spark: SparkSession, raw: dict[str, DataFrame], silver: str, st
     if strict:
         check_accidents_well_formed(raw["accidents"])
     clean = clean_all(raw, strict=strict)
-    for name, spec in SILVER_TABLES.items():
-        write_table(clean[name], f"{silver}/{name}", partition_by=spec.partition_by)
-    write_table(rejected_accidents(raw["accidents"]), f"{silver}/rejected_accidents")
-    write_table(rejected_persons(raw["persons"]), f"{silver}/rejected_persons")
+    outputs = [(clean[name], f"{silver}/{name}", spec.partition_by) for name, spec in SILVER_TABLES.items()]
+    outputs.append((rejected_accidents(raw["accidents"]), f"{silver}/rejected_accidents", ()))
+    outputs.append((rejected_persons(raw["persons"]), f"{silver}/rejected_persons", ()))
+    write_tables(outputs)
     stored = {name: read_silver(spark, silver, name) for name in SILVER_TABLES}
     return audit(raw, stored)
 
@@ -68,8 +68,7 @@ def gold_build(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     tables = {name: read_silver(spark, silver, name) for name in ("accidents", "persons", "roads")}
     built = gold_reports(tables["accidents"], tables["persons"], tables["roads"])
-    for name in GOLD_REPORTS:
-        write_table(built[name], f"{gold}/{name}")
+    write_tables([(built[name], f"{gold}/{name}", ()) for name in GOLD_REPORTS])
     written = {name: spark.read.parquet(f"{gold}/{name}") for name in GOLD_REPORTS}
     return row_counts(written, "report", "n_rows")
 

@@ -24,6 +24,7 @@ from crashlens.sources.tables import (
     row_counts,
     table_path,
     write_table,
+    write_tables,
 )
 
 __all__ = [
@@ -48,4 +49,5 @@ __all__ = [
     "schema_of",
     "table_path",
     "write_table",
+    "write_tables",
 ]

@@ -6,7 +6,8 @@ such as ``"01"`` stay text, and a field that does not fit its type loads as NULL
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,21 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode
     writer.parquet(path)
 
 
+def write_tables(outputs: Sequence[tuple[DataFrame, str, Sequence[str]]], max_parallel: int = 8) -> None:
+    """Write several independent tables, each as :func:`write_table` (frame, path, partition columns).
+
+    The writes are submitted as concurrent Spark jobs, so the driver-side work of one
+    (planning, committing files) overlaps with the tasks of the others.  The first
+    failure is raised once all writes have finished.
+    """
+    if not outputs:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(outputs)))) as pool:
+        futures = [pool.submit(write_table, df, path, tuple(parts)) for df, path, parts in outputs]
+    for future in futures:
+        future.result()
+
+
 def export_shards(df: DataFrame, path: str, n_shards: int = 10) -> None:
     """Comma-separated UTF-8 text in ``n_shards`` headed files, rows spread round-robin.
 
