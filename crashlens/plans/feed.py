@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.profiles import combine, count_rows, count_where
-from crashlens.plans.cleaning import exact_percent_sql
 from crashlens.plans.facts import KILLED, PERSON_FACTS_CTE
 
 MICROS_PER_DAY = 86_400_000_000

@@ -200,6 +200,20 @@ def severity_by_safety_equipment(clean_accidents: DataFrame, clean_persons: Data
     return severity_by_person_attribute(clean_accidents, clean_persons, "secu1")
 
 
+
+def department_monthly_trend(outcomes: DataFrame) -> DataFrame:
+    """Persons, deaths and fatality rate per department and calendar month of the accident."""
+    return severity(outcomes, ["dep", F.month("date_accident").alias("month")]).orderBy(
+        F.col("dep").asc_nulls_last(), F.col("month").asc_nulls_first()
+    )
+
+
+def severity_by_obstacle(clean_accidents: DataFrame, clean_persons: DataFrame, clean_vehicles: DataFrame) -> DataFrame:
+    """Fatality rate per fixed obstacle hit (``obs``) by the vehicle each person is linked to."""
+    rolled = persons_of_known_accidents(clean_accidents, person_outcomes(clean_persons, ["id_vehicule"]))
+    vehicles = clean_vehicles.select(KEY, "id_vehicule", "obs")
+    return severity(rolled.join(vehicles, [KEY, "id_vehicule"], "inner"), ["obs"])
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # DuckDB numbers weekdays from 0 = Sunday, hence the + 1.
 
@@ -318,3 +332,12 @@ SEVERITY_BY_AGE_GROUP_SQL = _severity_sql(
 SEVERITY_BY_SAFETY_EQUIPMENT_SQL = _severity_sql(
     "secu1", "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc"
 )
+
+DEPARTMENT_MONTHLY_TREND_SQL = _severity_sql(
+    "dep, CAST(month(date_accident) AS INTEGER) AS month", order="ORDER BY dep ASC NULLS LAST, month ASC NULLS FIRST"
+)
+SEVERITY_BY_OBSTACLE_SQL = _severity_sql(
+    "v.obs",
+    "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc "
+    "JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule",
+)

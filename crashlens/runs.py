@@ -264,6 +264,15 @@ def severity_by_safety_equipment(spark: SparkSession, tables: str) -> DataFrame:
                                                 clean_person_rows(raw["persons"]))
 
 
+def department_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.department_monthly_trend(_outcomes(spark, tables))
+
+
+def severity_by_obstacle(spark: SparkSession, tables: str) -> DataFrame:
+    clean = _clean(spark, tables)
+    return reports.severity_by_obstacle(clean["accidents"], clean["persons"], clean["vehicles"])
+
+
 def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
     clean = _clean(spark, tables)
     return reports.severity_by_vehicle_category(clean["accidents"], clean["persons"], clean["vehicles"])

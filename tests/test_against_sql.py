@@ -36,6 +36,8 @@ CASES = {
     "severity_by_vehicle_category": (runs.severity_by_vehicle_category, reports.SEVERITY_BY_VEHICLE_CATEGORY_SQL),
     "severity_by_age_group": (runs.severity_by_age_group, reports.SEVERITY_BY_AGE_GROUP_SQL),
     "severity_by_safety_equipment": (runs.severity_by_safety_equipment, reports.SEVERITY_BY_SAFETY_EQUIPMENT_SQL),
+    "department_monthly_trend": (runs.department_monthly_trend, reports.DEPARTMENT_MONTHLY_TREND_SQL),
+    "severity_by_obstacle": (runs.severity_by_obstacle, reports.SEVERITY_BY_OBSTACLE_SQL),
     "clean_accidents": (runs.clean_accidents, cleaning.CLEAN_ACCIDENTS_SQL),
     "clean_persons": (runs.clean_persons, cleaning.CLEAN_PERSONS_SQL),
     "clean_roads": (runs.clean_roads, cleaning.CLEAN_ROADS_SQL),
@@ -61,7 +63,8 @@ CASES = {
 
 ORDERED = {"severity_by_weather", "road_category_profile", "department_death_ranking", "hourly_profile",
            "weekday_profile", "weekday_hour_grid", "monthly_profile", "top_departments_by_deaths",
-           "departments_covering_half_of_deaths", "severity_by_age_group"}
+           "departments_covering_half_of_deaths", "severity_by_age_group",
+           "department_monthly_trend"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
