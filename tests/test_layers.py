@@ -90,3 +90,12 @@ def test_csv_bronze_matches_parquet(spark, tmp_path):
     assert sorted(got) == sorted(want)
     _, sql_rows = duckdb_rows(tables("odd"), "SELECT count(*) FROM accidents")
     assert text["accidents"].count() == sql_rows[0][0]
+
+
+def test_strict_silver_build_writes_nothing_on_malformed_input(spark, tmp_path):
+    from crashlens.plans.cleaning import MalformedInputError
+
+    target = tmp_path / "strict-silver"
+    with pytest.raises(MalformedInputError):
+        silver_build(spark, load_bronze(spark, tables("odd")), str(target), strict=True)
+    assert not target.exists()
