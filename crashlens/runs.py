@@ -75,221 +75,269 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
 # Cleaning ---------------------------------------------------------------------------------------
 
 def clean_accidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned accidents: derived hour and date, valid hours, one row per key, parsed coordinates."""
     return clean_accident_rows(read_raw(spark, tables, "accidents"))
 
 
 def clean_accidents_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned accidents, failing before any work if a raw hour, date or coordinate is malformed."""
     raw = read_raw(spark, tables, "accidents")
     check_accidents_well_formed(raw)
     return clean_accident_rows(raw, strict=True)
 
 
 def clean_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons with a key and a recorded outcome, exact duplicate rows kept once."""
     return clean_person_rows(read_raw(spark, tables, "persons"))
 
 
 def clean_roads(spark: SparkSession, tables: str) -> DataFrame:
+    """One road row per accident key."""
     return clean_road_rows(read_raw(spark, tables, "roads"))
 
 
 def clean_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    """Vehicles with a key, exact duplicate rows kept once."""
     return clean_vehicle_rows(read_raw(spark, tables, "vehicles"))
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows before and after cleaning, dropped rows and their share, per raw table."""
     raw = _raw(spark, tables)
     return audit(raw, clean_all(raw))
 
 
 def rejected_accidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw accident rows removed by cleaning, each with the first rule that removed it."""
     return rejected_accident_rows(read_raw(spark, tables, "accidents"))
 
 
 def rejected_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw person rows removed by cleaning, each with the first rule that removed it."""
     return rejected_person_rows(read_raw(spark, tables, "persons"))
 
 
 def accident_parse_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per derived accident field: present raw values and values that fail to parse."""
     return parse_audit(read_raw(spark, tables, "accidents"))
 
 
 def person_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw person rows per outcome code, flagged valid or not."""
     return raw_outcome_counts(read_raw(spark, tables, "persons"))
 
 
 # Data quality -----------------------------------------------------------------------------------
 
 def key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Accident keys repeated in raw accidents or roads, with their number of distinct versions."""
     raw = _raw(spark, tables)
     return audits.key_conflicts(raw["accidents"], raw["roads"])
 
 
 def exact_duplicate_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, distinct rows and extra exact copies per raw table."""
     raw = _raw(spark, tables)
     raw["person_feed"] = _feed(spark, tables)
     return audits.exact_duplicates(raw)
 
 
 def referential_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per child table, cleaned rows and keys pointing to no cleaned accident."""
     return audits.referential_integrity(_clean(spark, tables))
 
 
 def orphan_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned persons whose accident does not survive cleaning."""
     raw = _raw(spark, tables)
     return audits.orphan_persons(clean_person_rows(raw["persons"]), clean_accident_rows(raw["accidents"]),
                                  raw_persons=raw["persons"])
 
 
 def accidents_without_road(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned accidents without a cleaned road row."""
     clean = _clean(spark, tables)
     return audits.accidents_without(clean["accidents"], clean["roads"])
 
 
 def accidents_without_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned accidents without any cleaned person."""
     clean = _clean(spark, tables)
     return audits.accidents_without(clean["accidents"], clean["persons"])
 
 
 def persons_without_vehicle(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned persons whose vehicle reference matches no cleaned vehicle of the accident."""
     clean = _clean(spark, tables)
     return audits.persons_without_vehicle(clean["persons"], clean["vehicles"])
 
 
 def vehicle_category_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned vehicles and distinct accidents per vehicle category."""
     return audits.vehicle_category_counts(clean_vehicle_rows(read_raw(spark, tables, "vehicles")))
 
 
 def vehicle_count_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of accident keys having exactly k cleaned vehicles."""
     return audits.vehicle_count_distribution(clean_vehicle_rows(read_raw(spark, tables, "vehicles")))
 
 
 def accident_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of accidents having exactly k persons in the person facts."""
     return reports.accident_size_distribution(_outcomes(spark, tables))
 
 
 # Person facts and reports -----------------------------------------------------------------------
 
 def person_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per cleaned person of a surviving accident, with the accident's attributes."""
     raw = _raw(spark, tables)
     return person_fact_rows(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
                             raw_persons=raw["persons"])
 
 
 def severity_by_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons, deaths and fatality rate per weather condition, highest rate first."""
     return reports.severity_by_weather(_outcomes(spark, tables))
 
 
 def road_category_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per road category: persons, mean speed limit, deaths and share on wet roads."""
     return reports.road_category_profile(_outcomes_with_roads(spark, tables))
 
 
 def department_death_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Departments ranked by deaths, with the cumulative share of all deaths."""
     return reports.department_death_ranking(_outcomes(spark, tables))
 
 
 def top_departments_by_deaths(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty departments with the most deaths."""
     return reports.top_departments_by_deaths(reports.department_death_ranking(_outcomes(spark, tables)))
 
 
 def departments_covering_half_of_deaths(spark: SparkSession, tables: str) -> DataFrame:
+    """Top departments until half of all deaths is reached."""
     return reports.departments_covering_half_of_deaths(reports.department_death_ranking(_outcomes(spark, tables)))
 
 
 def hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hour of day: persons, deaths, fatality rate and rank by volume."""
     return reports.hourly_profile(_outcomes(spark, tables))
 
 
 def weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of week (1 = Sunday): persons, deaths and fatality rate."""
     return reports.weekday_profile(_outcomes(spark, tables))
 
 
 def weekday_hour_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons and deaths per day of week and hour."""
     return reports.weekday_hour_grid(_outcomes(spark, tables))
 
 
 def monthly_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per calendar month: persons, deaths and fatality rate."""
     return reports.monthly_profile(_outcomes(spark, tables))
 
 
 def department_weather_severity(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons, deaths and fatality rate per department and weather."""
     return reports.severity(_outcomes(spark, tables), ["dep", "atm"])
 
 
 def department_weather_mean_code(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons and plain mean outcome code per department and weather."""
     return reports.department_weather_mean_code(_outcomes(spark, tables))
 
 
 def department_peak_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """For each department, the hour(s) with the most persons involved."""
     return reports.department_peak_hour(_outcomes(spark, tables))
 
 
 def severity_by_lighting(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per lighting condition."""
     return reports.severity(_outcomes(spark, tables), ["lum"])
 
 
 def severity_by_collision_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per collision type."""
     return reports.severity(_outcomes(spark, tables), ["col"])
 
 
 def severity_by_urban_area(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate inside and outside built-up areas."""
     return reports.severity(_outcomes(spark, tables), ["agg"])
 
 
 def severity_by_surface(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per road surface condition."""
     return reports.severity(_outcomes_with_roads(spark, tables), ["surf"])
 
 
 def severity_by_speed_limit(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per posted speed limit, values as stored."""
     return reports.severity(_outcomes_with_roads(spark, tables), ["vma"])
 
 
 def weather_road_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons, deaths and fatality rate per weather and road category."""
     return reports.severity(_outcomes_with_roads(spark, tables), ["atm", "catr"])
 
 
 def severity_by_user_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate for drivers, passengers and pedestrians."""
     raw = _raw(spark, tables)
     return reports.severity_by_person_attribute(clean_accident_rows(raw["accidents"]),
                                                 clean_person_rows(raw["persons"]), "catu")
 
 
 def severity_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per age band at the time of the accident."""
     raw = _raw(spark, tables)
     return reports.severity_by_age_group(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]))
 
 
 def severity_by_safety_equipment(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per first safety equipment code."""
     raw = _raw(spark, tables)
     return reports.severity_by_safety_equipment(clean_accident_rows(raw["accidents"]),
                                                 clean_person_rows(raw["persons"]))
 
 
 def department_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons, deaths and fatality rate per department and month."""
     return reports.department_monthly_trend(_outcomes(spark, tables))
 
 
 def severity_by_obstacle(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per fixed obstacle hit by the person's vehicle."""
     clean = _clean(spark, tables)
     return reports.severity_by_obstacle(clean["accidents"], clean["persons"], clean["vehicles"])
 
 
 def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per category of the person's vehicle."""
     clean = _clean(spark, tables)
     return reports.severity_by_vehicle_category(clean["accidents"], clean["persons"], clean["vehicles"])
 
 
 def department_road_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Accidents per department and road category."""
     raw = _raw(spark, tables)
     return reports.department_road_counts(clean_accident_rows(raw["accidents"]), clean_road_rows(raw["roads"]))
 
 
 def accidents_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    """True accident counts, fatal accidents and persons per department."""
     raw = _raw(spark, tables)
     return reports.accident_counts(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
                                    "dep", with_persons=True)
 
 
 def hourly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """True accident counts and fatal accidents per hour of day."""
     raw = _raw(spark, tables)
     return reports.accident_counts(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
                                    "heure", with_persons=False)
@@ -298,14 +346,17 @@ def hourly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
 # Feed (batch) -----------------------------------------------------------------------------------
 
 def feed_file_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, deaths and arrival time per delivered feed file."""
     return feed.feed_file_sizes(_feed(spark, tables))
 
 
 def feed_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed rows and deaths per number of days between accident and arrival."""
     return feed.feed_lateness_profile(_feed(spark, tables))
 
 
 def feed_batch_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons per department in the feed versus the batch person facts."""
     return feed.feed_batch_reconciliation(_feed(spark, tables), _outcomes(spark, tables))
 
 
@@ -318,33 +369,40 @@ def _silver(spark: SparkSession, tables: str) -> str:
 
 
 def silver_build(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean the raw tables, write the silver layer and return the cleaning audit."""
     return build_silver(spark, load_bronze(spark, tables), fresh_folder(spark, "silver"))
 
 
 def gold_build(spark: SparkSession, tables: str) -> DataFrame:
+    """Build silver, then write the six gold reports and return their row counts."""
     return build_gold(spark, _silver(spark, tables), fresh_folder(spark, "gold"))
 
 
 def batch_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw tables to silver to gold in one call, returning the cleaning audit."""
     run = fresh_folder(spark, "batch")
     return run_batch(spark, load_bronze(spark, tables), f"{run}/silver", f"{run}/gold", f"{run}/audit")
 
 
 def silver_reload(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver accidents read back with their declared schema."""
     return read_silver(spark, _silver(spark, tables), "accidents")
 
 
 def silver_department_slice(spark: SparkSession, tables: str, department: str = "13") -> DataFrame:
+    """Silver accidents of one department, reading only its partition."""
     accidents = read_silver(spark, _silver(spark, tables), "accidents")
     return accidents.where(F.col("dep") == department)
 
 
 def silver_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned accidents stored per department partition."""
     accidents = read_silver(spark, _silver(spark, tables), "accidents")
     return accidents.groupBy("dep").agg(F.count(F.lit(1)).alias("n_accidents"))
 
 
 def severity_by_weather_for_department(spark: SparkSession, tables: str, department: str = "75") -> DataFrame:
+    """Weather severity of one department, from its silver partition."""
     silver = _silver(spark, tables)
     accidents = read_silver(spark, silver, "accidents").where(F.col("dep") == department)
     outcomes = accident_outcomes(accidents, read_silver(spark, silver, "persons"), ["atm"])
@@ -352,6 +410,7 @@ def severity_by_weather_for_department(spark: SparkSession, tables: str, departm
 
 
 def person_facts_shard_export(spark: SparkSession, tables: str, n_shards: int = 10) -> DataFrame:
+    """Person facts written as headed CSV shards and read back."""
     target = fresh_folder(spark, "person-facts-export")
     export_shards(person_facts(spark, tables), target, n_shards)
     return read_shards(spark, target, PERSON_FACTS_SCHEMA)
