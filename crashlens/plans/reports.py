@@ -164,13 +164,19 @@ def severity_by_person_attribute(clean_accidents: DataFrame, clean_persons: Data
     return severity(rolled, [attribute])
 
 
+def severity_by_vehicle_attribute(clean_accidents: DataFrame, clean_persons: DataFrame, clean_vehicles: DataFrame,
+                                  attribute: str) -> DataFrame:
+    """Fatality rate per attribute of the vehicle each person is linked to (same accident and
+    vehicle id); persons without such a vehicle are left out."""
+    rolled = persons_of_known_accidents(clean_accidents, person_outcomes(clean_persons, ["id_vehicule"]))
+    vehicles = clean_vehicles.select(KEY, "id_vehicule", attribute)
+    return severity(rolled.join(vehicles, [KEY, "id_vehicule"], "inner"), [attribute])
+
+
 def severity_by_vehicle_category(clean_accidents: DataFrame, clean_persons: DataFrame,
                                  clean_vehicles: DataFrame) -> DataFrame:
     """Fatality rate per category of the vehicle each person is linked to (unlinked persons left out)."""
-    rolled = persons_of_known_accidents(clean_accidents, person_outcomes(clean_persons, ["id_vehicule"]))
-    vehicles = clean_vehicles.select(KEY, "id_vehicule", "catv")
-    matched = rolled.join(vehicles, [KEY, "id_vehicule"], "inner")
-    return severity(matched, ["catv"])
+    return severity_by_vehicle_attribute(clean_accidents, clean_persons, clean_vehicles, "catv")
 
 
 # Age bands of a person at the time of the accident (years), lowest first; the last is open.
@@ -210,9 +216,14 @@ def department_monthly_trend(outcomes: DataFrame) -> DataFrame:
 
 def severity_by_obstacle(clean_accidents: DataFrame, clean_persons: DataFrame, clean_vehicles: DataFrame) -> DataFrame:
     """Fatality rate per fixed obstacle hit (``obs``) by the vehicle each person is linked to."""
-    rolled = persons_of_known_accidents(clean_accidents, person_outcomes(clean_persons, ["id_vehicule"]))
-    vehicles = clean_vehicles.select(KEY, "id_vehicule", "obs")
-    return severity(rolled.join(vehicles, [KEY, "id_vehicule"], "inner"), ["obs"])
+    return severity_by_vehicle_attribute(clean_accidents, clean_persons, clean_vehicles, "obs")
+
+
+def severity_by_manoeuvre(clean_accidents: DataFrame, clean_persons: DataFrame,
+                          clean_vehicles: DataFrame) -> DataFrame:
+    """Fatality rate per main manoeuvre before the accident (``manv``) of the person's vehicle."""
+    return severity_by_vehicle_attribute(clean_accidents, clean_persons, clean_vehicles, "manv")
+
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 # DuckDB numbers weekdays from 0 = Sunday, hence the + 1.
@@ -242,11 +253,11 @@ SEVERITY_BY_USER_CATEGORY_SQL = _severity_sql("catu", _PERSONS_OF_ACCIDENTS)
 SEVERITY_BY_SURFACE_SQL = _severity_sql("surf", _FACTS_WITH_ROADS)
 SEVERITY_BY_SPEED_LIMIT_SQL = _severity_sql("vma", _FACTS_WITH_ROADS)
 WEATHER_ROAD_GRID_SQL = _severity_sql("atm, catr", _FACTS_WITH_ROADS)
-SEVERITY_BY_VEHICLE_CATEGORY_SQL = _severity_sql(
-    "v.catv",
+_PERSONS_WITH_VEHICLES = (
     "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc "
-    "JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule",
+    "JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule"
 )
+SEVERITY_BY_VEHICLE_CATEGORY_SQL = _severity_sql("v.catv", _PERSONS_WITH_VEHICLES)
 
 ROAD_CATEGORY_PROFILE_SQL = f"""WITH {PERSON_FACTS_CTE},
 totals AS (
@@ -336,8 +347,5 @@ SEVERITY_BY_SAFETY_EQUIPMENT_SQL = _severity_sql(
 DEPARTMENT_MONTHLY_TREND_SQL = _severity_sql(
     "dep, CAST(month(date_accident) AS INTEGER) AS month", order="ORDER BY dep ASC NULLS LAST, month ASC NULLS FIRST"
 )
-SEVERITY_BY_OBSTACLE_SQL = _severity_sql(
-    "v.obs",
-    "clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc "
-    "JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule",
-)
+SEVERITY_BY_OBSTACLE_SQL = _severity_sql("v.obs", _PERSONS_WITH_VEHICLES)
+SEVERITY_BY_MANOEUVRE_SQL = _severity_sql("v.manv", _PERSONS_WITH_VEHICLES)

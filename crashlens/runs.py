@@ -317,6 +317,12 @@ def severity_by_obstacle(spark: SparkSession, tables: str) -> DataFrame:
     return reports.severity_by_obstacle(clean["accidents"], clean["persons"], clean["vehicles"])
 
 
+def severity_by_manoeuvre(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per main manoeuvre of the person's vehicle."""
+    clean = _clean(spark, tables)
+    return reports.severity_by_manoeuvre(clean["accidents"], clean["persons"], clean["vehicles"])
+
+
 def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per category of the person's vehicle."""
     clean = _clean(spark, tables)

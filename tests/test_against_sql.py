@@ -38,6 +38,7 @@ CASES = {
     "severity_by_safety_equipment": (runs.severity_by_safety_equipment, reports.SEVERITY_BY_SAFETY_EQUIPMENT_SQL),
     "department_monthly_trend": (runs.department_monthly_trend, reports.DEPARTMENT_MONTHLY_TREND_SQL),
     "severity_by_obstacle": (runs.severity_by_obstacle, reports.SEVERITY_BY_OBSTACLE_SQL),
+    "severity_by_manoeuvre": (runs.severity_by_manoeuvre, reports.SEVERITY_BY_MANOEUVRE_SQL),
     "clean_accidents": (runs.clean_accidents, cleaning.CLEAN_ACCIDENTS_SQL),
     "clean_persons": (runs.clean_persons, cleaning.CLEAN_PERSONS_SQL),
     "clean_roads": (runs.clean_roads, cleaning.CLEAN_ROADS_SQL),
