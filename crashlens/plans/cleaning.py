@@ -141,6 +141,8 @@ def rejected_accidents(raw: DataFrame) -> DataFrame:
 
     Reasons: ``hour_out_of_range``, ``null_key``, ``duplicate_key``.  Raw rows equal
     cleaned rows plus the rows here; extra exact copies of a kept row appear once each.
+    Rows are told apart by an id taken from the scan order, so ``raw`` must be a table
+    scan (as read by the loaders), which Spark recomputes identically after a failure.
     """
     df = with_row_id(_with_raw_accident_key(raw).select(*ACCIDENTS.columns))
     hour = leading_integer("hrmn")
@@ -156,7 +158,10 @@ def rejected_accidents(raw: DataFrame) -> DataFrame:
 
 
 def rejected_persons(raw: DataFrame) -> DataFrame:
-    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``."""
+    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``.
+
+    As for :func:`rejected_accidents`, ``raw`` must be a table scan.
+    """
     df = with_row_id(raw.select(*PERSONS.columns))
     reason = (
         F.when(F.col(KEY).isNull(), F.lit("null_key"))
