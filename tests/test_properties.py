@@ -64,3 +64,13 @@ def test_dedupe_is_idempotent(spark):
     twice = clean_accidents(once.drop("heure", "date_accident").withColumns({
         "lat": F.col("lat").cast("string"), "long": F.col("long").cast("string")}))
     assert once.count() == twice.count()
+
+
+def test_ansi_mode_does_not_change_results(spark, expected):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for job in JOBS:
+            assert sorted(rows_of(job(spark, tables("odd")))) == expected[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
