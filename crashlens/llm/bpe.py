@@ -252,7 +252,8 @@ def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
                 part = batch.iloc[at : at + SLICE].copy()
-                part[text_col] = [None if b is None else codec.decode(np.frombuffer(b, "<u4").tolist()) for b in part[ids_col]]
+                texts = [None if b is None else codec.decode(np.frombuffer(b, "<u4").tolist()) for b in part[ids_col]]
+                part[text_col] = pd.Series(texts, index=part.index, dtype=object)
                 yield part
 
     return df.select(*[F.col(f"`{f.name}`") for f in kept]).mapInPandas(run, StructType([*kept, StructField(text_col, StringType())]))
