@@ -22,7 +22,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]).cumprod(dtype=np.uint64)
 
 
@@ -33,8 +33,8 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     size = 1 << max(16, int(len(data)).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * _powers(BASE, size)[: len(data)], dtype=np.uint64)])
-    return starts, mixed((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 2**64), size)[starts])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * powers(BASE, size)[: len(data)], dtype=np.uint64)])
+    return starts, mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), size)[starts])
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
