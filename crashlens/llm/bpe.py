@@ -25,7 +25,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from crashlens.llm.tables import read_table
 
@@ -219,25 +219,25 @@ def read_vocabulary(path: str | None = None) -> str:
 SLICE = 1000
 
 
+def _sliced(series: pd.Series) -> Iterator[pd.Series]:
+    for at in range(0, len(series), SLICE):
+        yield series.iloc[at : at + SLICE]
+
+
 def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of ``text_col`` as binary little-endian unsigned 32-bit integers.
 
-    The text column is replaced by the ids.  NULL and empty texts get no ids (an empty
-    binary).  Other columns and repeated rows pass through unchanged; a column already
-    named ``ids_col`` is overwritten.
+    NULL and empty texts get no ids (an empty binary).  Other columns and repeated rows
+    pass through unchanged; a column already named ``ids_col`` is overwritten.
     """
-    kept = [f for f in df.schema.fields if f.name not in (text_col, ids_col)]
-    source = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_col}`").cast("string").alias(ids_col))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         _, encoder = _codec(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = batch.iloc[at : at + SLICE].copy()
-                part[ids_col] = encoder(part[ids_col])
-                yield part
+            yield pd.Series([x for part in _sliced(batch) for x in encoder(part)], dtype=object)
 
-    return source.mapInPandas(run, StructType([*kept, StructField(ids_col, BinaryType())]))
+    return df.withColumn(ids_col, ids(F.col(f"`{text_col}`").cast("string")))
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -245,18 +245,14 @@ def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col:
 
     A column already named ``text_col`` is overwritten.
     """
-    kept = [f for f in df.schema.fields if f.name != text_col]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("string")
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec, _ = _codec(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = batch.iloc[at : at + SLICE].copy()
-                texts = [None if b is None else codec.decode(np.frombuffer(b, "<u4").tolist()) for b in part[ids_col]]
-                part[text_col] = pd.Series(texts, index=part.index, dtype=object)
-                yield part
+            yield pd.Series([None if b is None else codec.decode(np.frombuffer(b, "<u4").tolist()) for b in batch], dtype=object)
 
-    return df.select(*[F.col(f"`{f.name}`") for f in kept]).mapInPandas(run, StructType([*kept, StructField(text_col, StringType())]))
+    return df.withColumn(text_col, text(F.col(f"`{ids_col}`")))
 
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:

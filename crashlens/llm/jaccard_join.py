@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
 from crashlens.llm.shingles import mixed, shingle_sets
-from crashlens.llm.tables import read_table, stored
+from crashlens.llm.tables import broadcast_if_small, read_table, stored
 
 ORDERS = 3
 GROUPS = 20
@@ -120,7 +120,8 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     entries = stored(entries.join(shared, "key"), "prefix-buckets")
 
     wanted = signed.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    sets = _candidate_sets(texts, wanted.select("id").distinct(), words).join(entries.select("node").distinct(), "node", "left_semi")
+    wanted = broadcast_if_small(stored(wanted.select("id").distinct(), "candidate-ids"), 16)
+    sets = _candidate_sets(texts, wanted, words).join(entries.select("node").distinct(), "node", "left_semi")
     sets = stored(sets.dropDuplicates(["node"]), "candidate-sets")
 
     links, groups = None, None
@@ -130,6 +131,8 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             mixed_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
             placed = stored(placed.join(mixed_keys, "key"), "open-buckets")
+            if placed.isEmpty():
+                break
         if step < LEADER_ROUNDS:
             turn = F.xxhash64("node", F.lit(step))
             leaders = placed.groupBy("key").agg(F.min_by("node", turn).alias("b"))

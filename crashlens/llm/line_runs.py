@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import read_table, stored
+from crashlens.llm.tables import broadcast_if_small, read_table, stored
 
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
@@ -116,6 +116,7 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = repeated_runs(docs, id_col, text_col, min_words).groupBy(*DOCUMENT).agg(
         F.collect_list(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("runs"))
     copies = copies.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.array_distinct(F.flatten("runs")).alias("gone"))
+    copies = broadcast_if_small(stored(copies, "repeated-lines"), F.size("gone") * 4 + 40)
     rows = docs.select(F.struct("*").alias("doc"), *_document(id_col, text_col))
     text = F.col(f"doc.`{text_col}`")
     joined = rows.join(copies, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")

@@ -26,7 +26,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]).cumprod(dtype=np.uint64)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word.  Sums over all bytes, weighted by powers of an odd
     number, give each word's sum as a difference, freed from its place by the inverse power."""
     space = SPACE[data]
@@ -56,7 +56,7 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
 
 
 def _group_sets(group: list[bytes], words: int) -> Iterator[np.ndarray]:
-    starts, hashes = _word_hashes(np.frombuffer(b" ".join(group), np.uint8))
+    starts, hashes = word_hashes(np.frombuffer(b" ".join(group), np.uint8))
     offsets = np.cumsum([0, *(len(g) + 1 for g in group)])
     cuts = np.searchsorted(starts, offsets)
     n = max(0, len(hashes) - words + 1)

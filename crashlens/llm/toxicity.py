@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from crashlens.llm.tables import read_table, stored
 
@@ -156,14 +155,14 @@ def score(df: DataFrame, model: ToxicityModel, text_col: str = "text", score_col
     NULL and empty texts get the score of a text without any known feature.  A column
     already named ``score_col`` is overwritten; the other columns pass through.
     """
-    kept = [f for f in df.schema.fields if f.name != score_col]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = model.scorer()
         for batch in batches:
-            yield batch.assign(**{score_col: [scorer(t) for t in batch[text_col]]})
+            yield pd.Series([scorer(text) for text in batch], dtype=float)
 
-    return df.select(*[F.col(f"`{f.name}`") for f in kept]).mapInPandas(run, StructType([*kept, StructField(score_col, DoubleType())]))
+    return df.withColumn(score_col, scores(F.col(f"`{text_col}`").cast("string")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -171,15 +170,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def train_on_tables(spark: SparkSession, tables: str) -> ToxicityModel:
-    """The model learned from the labelled documents outside the test fold, and other texts outside it."""
-    docs = read_table(spark, tables, "documents").select(F.col("doc_id").alias("id"), "text").where(~held_out(F.col("doc_id")))
-    labels = read_table(spark, tables, "labels").where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
-    return train(docs.join(labels, "id", "left"))
+def train_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model learned from documents outside the test fold, with or without a label."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(~held_out(F.col("doc_id")))
+    marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
+    return train(texts.join(marks, "id", "left"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity score, and whether it is in the test fold."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return score(docs, train_on_tables(spark, tables)).select(
+    return score(docs, train_on_documents(docs, read_table(spark, tables, "labels"))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
