@@ -141,7 +141,7 @@ def _chunk_scores(texts: list[bytes], counts: np.ndarray, order: int, discount:
         return n_words, np.zeros(len(texts))
     elsewhere = []
     for g in grams:
-        place = np.searchsorted(distinct, g)
+        place = np.where(g == 0, len(distinct), np.searchsorted(distinct, g))
         _, which, own = np.unique(doc * (len(distinct) + 1) + place, return_inverse=True, return_counts=True)
         elsewhere.append(np.where(g == 0, 0, counts[np.minimum(place, len(distinct) - 1)] - own[which]))
     rest = np.maximum(1, n_corpus - n_words[doc])

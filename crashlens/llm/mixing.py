@@ -165,7 +165,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     plan = (
         blocks.groupBy("key").agg(F.sort_array(F.collect_list(turns)).alias("blocks"))
         .join(targets.select("key", "source_size", "target", rounds.alias("rounds")), "key")
-        .withColumn("more", _fill(F.col("blocks"), F.col("target") - F.col("rounds") * F.col("source_size")))
+        .withColumn("more", F.when(F.col("rounds") < MAX_REPEATS, _fill(F.col("blocks"), F.col("target") - F.col("rounds") * F.col("source_size")))
+                    .otherwise(F.array().cast("array<int>")))
         .withColumn("takes", F.col("rounds") * F.size("blocks") + F.size("more"))
     )
     plan = stored(plan, "mix-plan")
