@@ -44,7 +44,8 @@ WORD_START = re.compile(rf" (?=[^{SPACES}])")
 
 # Marks the first chunk of a text; no valid text holds it.
 TEXT_START = "\ud800"
-MAX_CACHED_CHUNKS = 1_000_000
+MAX_CACHED_CHUNKS = 250_000
+MAX_KNOWN_PAIRS = 400_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -114,22 +115,28 @@ class BytePairCodec:
                 before = right + 1
                 right = self.parts[right][0]
 
-    def _follows(self, left: int, right: int) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) > 2_000_000:
-                self.fits.clear()
-            known = self.fits[left, right] = self._border_holds(left, right)
+    def _follows(self, pair: tuple[int, int]) -> bool:
+        if len(self.fits) > MAX_KNOWN_PAIRS:
+            self.fits.clear()
+        known = self.fits[pair] = self._border_holds(*pair)
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece: the unique last token of every prefix, then back from the end."""
         last: list[tuple[int, int] | None] = [None] * len(piece)
+        fits = self.fits
         for end, match in self.automaton.iter(piece.decode("latin-1")):
             if last[end] is None:
                 start = end - match[1]
-                if start < 0 or (last[start] is not None and self._follows(last[start][0], match[0])):
-                    last[end] = match
+                if start >= 0:
+                    before = last[start]
+                    if before is None:
+                        continue
+                    pair = before[0], match[0]
+                    known = fits.get(pair)
+                    if not (self._follows(pair) if known is None else known):
+                        continue
+                last[end] = match
         found, at = [], len(piece) - 1
         while at >= 0:
             token, length = last[at]
@@ -140,7 +147,9 @@ class BytePairCodec:
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text (without special tokens) as little-endian unsigned 32-bit integers."""
         for text in texts:
-            yield np.array([i for piece in PIECES.findall(text) for i in self.encode_piece(piece.encode())], "<u4").tobytes()
+            # A word of letters alone is one piece, also with the blank before it.
+            pieces = [text] if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()) else PIECES.findall(text)
+            yield np.array([i for piece in pieces for i in self.encode_piece(piece.encode())], "<u4").tobytes()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of the ids; bytes that are no valid UTF-8 become U+FFFD."""
@@ -152,12 +161,14 @@ class ChunkedEncoder:
 
     ``encode`` gives the ids of many strings, each as little-endian unsigned 32-bit
     integers.  Chunks start at a blank before a visible character, or at a single line
-    feed: a piece never continues across these.  The cache is emptied when it holds
-    ``MAX_CACHED_CHUNKS``, which costs time only.
+    feed: a piece never continues across these.  When the cache holds
+    ``MAX_CACHED_CHUNKS``, it starts anew, keeping of the old one what is asked for again.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: dict[str, int]):
-        self.encode, self.special, self.known = encode, special, {}
+        self.encode, self.special = encode, special
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self._specials = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
     def _cut(self, text: str) -> list[str]:
@@ -189,10 +200,12 @@ class ChunkedEncoder:
     def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a missing text has none."""
         if len(self.known) > MAX_CACHED_CHUNKS:
-            self.known.clear()
-        known = self.known
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         plans = [list(self._sections(text or "")) for text in texts]
         new = list({c for plan in plans for section in plan if isinstance(section, list) for c in section if c not in known})
+        known.update((c, older[c]) for c in new if c in older)
+        new = [c for c in new if c not in older]
         known.update(zip(new, self.encode([self._content(c) for c in new]), strict=True))
         get = known.__getitem__
         return [b"".join(s if isinstance(s, bytes) else b"".join(map(get, s)) for s in plan) for plan in plans]

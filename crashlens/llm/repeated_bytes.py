@@ -29,8 +29,8 @@ from crashlens.llm.tables import broadcast_if_small, read_table, stored
 
 LENGTH = 50
 ANCHOR = 10
-CHUNK_BYTES = 4_000_000
-BUCKET_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
+BUCKET_BYTES = 1_000_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -85,7 +85,7 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 def _pack(docs: np.ndarray, places: np.ndarray, counts: np.ndarray, anchors: np.ndarray, text: np.ndarray) -> bytes:
     head = np.array([len(docs)], "<i8").tobytes()
     return zstandard.compress(b"".join([head, docs.astype("<i8").tobytes(), places.astype("<i8").tobytes(), counts.astype("u1").tobytes(),
-                                        anchors.astype("u1").tobytes(), text.tobytes()]), 1)
+                                        anchors.astype("u1").tobytes(), text.tobytes()]), 3)
 
 
 def _unpack(payload: bytes) -> tuple[np.ndarray, ...]:
