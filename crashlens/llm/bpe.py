@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -86,12 +87,17 @@ class BytePairCodec:
         self.bytes_of = {ids[n]: bytes(symbols[c] for c in n) for n in names}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.automaton = ahocorasick.Automaton()
-        for token, name in enumerate(names):
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a piece; only encoding needs it."""
+        automaton = ahocorasick.Automaton()
+        for token, number in enumerate(self.ids):
             if token < 256 or self._border_holds(*self.parts[token], token):
-                content = self.bytes_of[ids[name]].decode("latin-1")
-                self.automaton.add_word(content, (token, len(content)))
-        self.automaton.make_automaton()
+                content = self.bytes_of[number].decode("latin-1")
+                automaton.add_word(content, (token, len(content)))
+        automaton.make_automaton()
+        return automaton
 
     def _border_holds(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge earlier than ``before`` joins bytes across the border of two tokens.
