@@ -19,8 +19,8 @@ def _long(c: ColumnOrName) -> Column:
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    """Floor division of a non-negative long by a positive long, exact below 2**53."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Floor division of a non-negative long by a positive long, in whole numbers."""
+    return F.call_function("div", a, b)
 
 
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int = 2,

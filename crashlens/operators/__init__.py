@@ -2,13 +2,12 @@
 
 from crashlens.operators.cleaning import (
     cleaning_audit,
-    distinct_row_ids,
+    beyond_distinct,
+    beyond_first,
     first_per_key,
-    first_row_ids,
     in_range_or_null,
     one_of,
     require,
-    with_row_id,
 )
 from crashlens.operators.joins import heavy_keys, join_with_hint, skew_aware_join
 from crashlens.operators.profiles import combine, count_rows, count_where, rollup
@@ -27,10 +26,10 @@ __all__ = [
     "count_rows",
     "count_where",
     "cumulative_percent",
-    "distinct_row_ids",
+    "beyond_distinct",
+    "beyond_first",
     "duplicate_summary",
     "first_per_key",
-    "first_row_ids",
     "heavy_keys",
     "in_range_or_null",
     "join_with_hint",
@@ -46,5 +45,4 @@ __all__ = [
     "top_n",
     "until_threshold",
     "value_counts",
-    "with_row_id",
 ]

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.rates import exact_percent
 
-ROW_ID = "_row_id"
-
 
 def require(df: DataFrame, *columns: str) -> DataFrame:
     """Drop rows where any of ``columns`` is NULL."""
@@ -67,20 +65,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
     return best.select(*[out[c].alias(c) for c in df.columns])
 
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Attach a unique, deterministic row identifier (stable across task retries of the same scan)."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+def _repeated(versions: DataFrame, times: Column, columns: Sequence[str]) -> DataFrame:
+    """Each row as many times as ``times`` says."""
+    copies = F.explode(F.sequence(F.lit(1), times))
+    return versions.where(times > 0).withColumn("_copy", copies).select(*columns)
+
 
+def beyond_distinct(df: DataFrame) -> DataFrame:
+    """The rows that ``distinct`` removes: every copy of a row but one."""
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return _repeated(versions, F.col("_rows") - 1, df.columns)
 
-def first_row_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Identifier of the row :func:`first_per_key` keeps for each key, ties broken by row id."""
-    best = df.groupBy(*keys).agg(F.min(_order_struct(order, [ROW_ID])).alias("_first"))
-    return best.select(F.col("_first._x0").alias(ROW_ID))
 
+def beyond_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that :func:`first_per_key` removes; ``keys`` and ``order`` are all columns, keys not NULL.
 
-def distinct_row_ids(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Identifier of one representative row per group of rows equal in ``columns`` (NULL equal to NULL)."""
-    return df.groupBy(*columns).agg(F.min(ROW_ID).alias(ROW_ID)).select(ROW_ID)
+    Copies are counted first, so a key with very many equal rows is one row in the join.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_place", _order_struct(order))
+    first = df.groupBy(*keys).agg(F.min(_order_struct(order)).alias("_first"), F.count(F.lit(1)).alias("_all")).where("_all > 1")
+    times = F.col("_rows") - F.col("_place").eqNullSafe(F.col("_first")).cast("long")
+    return _repeated(versions.join(first, list(keys)), times, df.columns)
 
 
 def cleaning_audit(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:

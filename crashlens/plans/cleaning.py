@@ -16,6 +16,8 @@ rejects the whole input when any hour, date or coordinate is malformed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,13 @@ from crashlens.functions.parsing import (
     leading_integer_is_malformed,
 )
 from crashlens.operators.cleaning import (
-    ROW_ID,
+    beyond_distinct,
+    beyond_first,
     cleaning_audit,
-    distinct_row_ids,
     first_per_key,
-    first_row_ids,
     in_range_or_null,
     one_of,
     require,
-    with_row_id,
 )
 from crashlens.sources.schemas import ACCIDENTS, PERSONS, ROADS
 
@@ -51,6 +51,10 @@ ACCIDENT_ORDER = [c for c in ACCIDENTS.columns if c != RAW_ACCIDENT_KEY]
 ROAD_ORDER = [c for c in ROADS.columns if c != KEY]
 
 
+# Raw columns behind the derived ones.
+DERIVED_FROM = {"heure": ["hrmn"], "date_accident": ["an", "mois", "jour"]}
+
+
 class MalformedInputError(ValueError):
     """Raised by strict cleaning when a raw value cannot be parsed."""
 
@@ -81,9 +85,13 @@ def check_accidents_well_formed(raw: DataFrame) -> None:
         raise MalformedInputError(f"malformed accident row: {bad[0].asDict()}")
 
 
-def clean_accidents(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_accidents(raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned accidents: one row per ``Num_Acc`` with ``heure`` and ``date_accident`` derived.
 
+    With ``columns``, only the key and these are returned, and raw columns that come after
+    the last one needed are not read: which row of a repeated key is first can differ
+    without them, but not what it holds in the columns before them.
+
     With ``strict=True`` the plan carries a guard that makes any job reading it fail on
     the first malformed raw value; call :func:`check_accidents_well_formed` first to fail
     before a write starts.
@@ -94,31 +102,57 @@ def clean_accidents(raw: DataFrame, strict: bool = False) -> DataFrame:
         df = df.where(guard.otherwise(F.lit(True)))
     df = df.where(in_range_or_null(leading_integer("hrmn"), *VALID_HOURS))
     df = require(df, KEY)
-    kept = first_per_key(df, [KEY], ACCIDENT_ORDER)
-    return kept.select(
-        KEY,
-        *[c for c in ACCIDENT_ORDER if c not in ("lat", "long")],
-        decimal_comma("lat").alias("lat"),
-        decimal_comma("long").alias("long"),
-        leading_integer("hrmn").alias("heure"),
-        calendar_date("an", "mois", "jour").alias("date_accident"),
-    )
+    derived = {
+        "lat": decimal_comma("lat"),
+        "long": decimal_comma("long"),
+        "heure": leading_integer("hrmn"),
+        "date_accident": calendar_date("an", "mois", "jour"),
+    }
+    if columns is None:
+        columns = [*ACCIDENT_ORDER, "heure", "date_accident"]
+        order = ACCIDENT_ORDER
+    else:
+        columns = [c for c in columns if c != KEY]
+        order = _order_through(ACCIDENT_ORDER, [r for c in columns for r in DERIVED_FROM.get(c, [c])])
+    kept = first_per_key(df.select(KEY, *order), [KEY], order) if order else df.select(KEY).distinct()
+    return kept.select(KEY, *[derived.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def _order_through(order: Sequence[str], needed: Sequence[str]) -> list[str]:
+    """The columns of ``order`` up to the last one needed."""
+    return list(order[: max((order.index(c) + 1 for c in needed), default=0)])
 
 
-def clean_persons(raw: DataFrame) -> DataFrame:
-    """Persons with a key and a recorded outcome, exact duplicate rows kept once."""
+def clean_persons(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Persons with a key and a recorded outcome, exact duplicate rows kept once.
+
+    With ``columns``, only the key, the person's id and these are read and returned: rows
+    with the same id are copies of one person.
+    """
     df = require(raw, KEY).where(one_of(F.col("grav"), VALID_OUTCOMES))
-    return df.distinct()
+    return (df if columns is None else df.select(*dict.fromkeys([KEY, "id_usager", *columns]))).distinct()
+
+
+def clean_roads(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One road row per accident key: the first by the other columns in schema order.
 
+    ``columns`` limits what is read and returned, as for :func:`clean_accidents`.
+    """
+    df = require(raw, KEY)
+    if columns is None:
+        return first_per_key(df, [KEY], ROAD_ORDER)
+    order = _order_through(ROAD_ORDER, columns)
+    return (first_per_key(df.select(KEY, *order), [KEY], order) if order else df.select(KEY).distinct()).select(KEY, *columns)
 
-def clean_roads(raw: DataFrame) -> DataFrame:
-    """One road row per accident key: the first by the other columns in schema order."""
-    return first_per_key(require(raw, KEY), [KEY], ROAD_ORDER)
 
+def clean_vehicles(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Vehicles with a key, exact duplicate rows kept once.
 
-def clean_vehicles(raw: DataFrame) -> DataFrame:
-    """Vehicles with a key, exact duplicate rows kept once."""
-    return require(raw, KEY).distinct()
+    With ``columns``, only the key, the vehicle's id and these are read and returned: rows
+    with the same id are copies of one vehicle.
+    """
+    df = require(raw, KEY)
+    return (df if columns is None else df.select(*dict.fromkeys([KEY, "id_vehicule", *columns]))).distinct()
 
 
 def clean_all(raw: dict[str, DataFrame], strict: bool = False) -> dict[str, DataFrame]:
@@ -141,37 +175,28 @@ def rejected_accidents(raw: DataFrame) -> DataFrame:
 
     Reasons: ``hour_out_of_range``, ``null_key``, ``duplicate_key``.  Raw rows equal
     cleaned rows plus the rows here; extra exact copies of a kept row appear once each.
-    Rows are told apart by an id taken from the scan order, so ``raw`` must be a table
-    scan (as read by the loaders), which Spark recomputes identically after a failure.
     """
-    df = with_row_id(_with_raw_accident_key(raw).select(*ACCIDENTS.columns))
+    df = _with_raw_accident_key(raw).select(*ACCIDENTS.columns)
     hour = leading_integer("hrmn")
     reason = (
         F.when(hour.isNotNull() & ~hour.between(*VALID_HOURS), F.lit("hour_out_of_range"))
         .when(F.col(RAW_ACCIDENT_KEY).isNull(), F.lit("null_key"))
     )
     flagged = df.withColumn("reason", reason)
-    candidates = flagged.where(F.col("reason").isNull())
-    kept = first_row_ids(candidates, [RAW_ACCIDENT_KEY], ACCIDENT_ORDER)
-    duplicates = candidates.join(kept, ROW_ID, "left_anti").withColumn("reason", F.lit("duplicate_key"))
-    return flagged.where(F.col("reason").isNotNull()).unionByName(duplicates).select(*ACCIDENTS.columns, "reason")
+    extra = beyond_first(flagged.where(F.col("reason").isNull()).drop("reason"), [RAW_ACCIDENT_KEY], ACCIDENT_ORDER)
+    return flagged.where(F.col("reason").isNotNull()).unionByName(extra.withColumn("reason", F.lit("duplicate_key")))
 
 
 def rejected_persons(raw: DataFrame) -> DataFrame:
-    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``.
-
-    As for :func:`rejected_accidents`, ``raw`` must be a table scan.
-    """
-    df = with_row_id(raw.select(*PERSONS.columns))
+    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``."""
+    df = raw.select(*PERSONS.columns)
     reason = (
         F.when(F.col(KEY).isNull(), F.lit("null_key"))
         .when(~one_of(F.col("grav"), VALID_OUTCOMES), F.lit("invalid_grav"))
     )
     flagged = df.withColumn("reason", reason)
-    candidates = flagged.where(F.col("reason").isNull())
-    kept = distinct_row_ids(candidates, PERSONS.columns)
-    duplicates = candidates.join(kept, ROW_ID, "left_anti").withColumn("reason", F.lit("duplicate_row"))
-    return flagged.where(F.col("reason").isNotNull()).unionByName(duplicates).select(*PERSONS.columns, "reason")
+    extra = beyond_distinct(flagged.where(F.col("reason").isNull()).drop("reason"))
+    return flagged.where(F.col("reason").isNotNull()).unionByName(extra.withColumn("reason", F.lit("duplicate_row")))
 
 
 def parse_audit(raw: DataFrame) -> DataFrame:

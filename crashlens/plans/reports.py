@@ -8,6 +8,7 @@ exactly the person-level result.  Rates are exactly rounded, half up.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,11 @@ from crashlens.plans.facts import (
     persons_of_known_accidents,
 )
 
+log = logging.getLogger(__name__)
+
 WET_SURFACE = 2
+# An accident key and a road category in a row's fixed-size form.
+ROAD_ROW_BYTES = 24
 
 
 def _asc(*cols: str) -> list[Column]:
@@ -142,6 +147,18 @@ def department_road_counts(clean_accidents: DataFrame, clean_roads: DataFrame, h
     return joined.groupBy("dep", "catr").agg(count_rows().alias("n_accidents"))
 
 
+def department_road_counts_within(clean_accidents: DataFrame, clean_roads: DataFrame, max_bytes: int) -> DataFrame:
+    """:func:`department_road_counts`, with the road side broadcast only if it is small enough.
+
+    The road side is counted first, at ``ROAD_ROW_BYTES`` a row; beyond ``max_bytes`` the
+    join shuffles both sides.  The log says which way was taken.
+    """
+    size = clean_roads.count() * ROAD_ROW_BYTES
+    hint = "broadcast" if size <= max_bytes else "merge"
+    log.info("road side of %d bytes, bound %d: %s join", size, max_bytes, hint)
+    return department_road_counts(clean_accidents, clean_roads, hint)
+
+
 def accident_counts(clean_accidents: DataFrame, clean_persons: DataFrame, by: str, with_persons: bool) -> DataFrame:
     """True accident counts per ``by`` value, fatal accidents among them, and optionally persons."""
     outcomes = accident_outcomes(clean_accidents, clean_persons, [by], keep_accidents_without_persons=True)

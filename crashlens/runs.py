@@ -43,29 +43,37 @@ from crashlens.sources.tables import (
     table_path,
 )
 
-# Accident attributes the person-weighted reports group by.
-REPORT_DIMENSIONS = ["dep", "atm", "lum", "col", "agg", "heure", "date_accident"]
-
-
 def _raw(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, tables, name) for name in ("accidents", "roads", "vehicles", "persons")}
 
 
-def _clean(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    return clean_all(_raw(spark, tables))
+def _accidents(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Cleaned accidents with the key and these columns alone."""
+    return clean_accident_rows(read_raw(spark, tables, "accidents"), columns=columns)
 
 
-def _outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    raw = _raw(spark, tables)
-    return accident_outcomes(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
-                             REPORT_DIMENSIONS)
+def _persons(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Cleaned persons with their key, id and outcome, and these columns alone."""
+    return clean_person_rows(read_raw(spark, tables, "persons"), columns=["grav", *columns])
 
 
-def _outcomes_with_roads(spark: SparkSession, tables: str) -> DataFrame:
-    raw = _raw(spark, tables)
-    outcomes = accident_outcomes(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
-                                 REPORT_DIMENSIONS)
-    return reports.with_roads(outcomes, clean_road_rows(raw["roads"]))
+def _vehicles(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Cleaned vehicles with their key and id, and these columns alone."""
+    return clean_vehicle_rows(read_raw(spark, tables, "vehicles"), columns=columns)
+
+
+def _roads(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Cleaned roads with the key and these columns alone."""
+    return clean_road_rows(read_raw(spark, tables, "roads"), columns=columns)
+
+
+def _outcomes(spark: SparkSession, tables: str, *dimensions: str) -> DataFrame:
+    """Person counts per accident, with the accident's ``dimensions``."""
+    return accident_outcomes(_accidents(spark, tables, *dimensions), _persons(spark, tables), dimensions)
+
+
+def _outcomes_with_roads(spark: SparkSession, tables: str, *dimensions: str) -> DataFrame:
+    return reports.with_roads(_outcomes(spark, tables, *dimensions), _roads(spark, tables, "catr", "surf", "vma"))
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,42 +152,40 @@ def exact_duplicate_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def referential_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per child table, cleaned rows and keys pointing to no cleaned accident."""
-    return audits.referential_integrity(_clean(spark, tables))
+    return audits.referential_integrity({"accidents": _accidents(spark, tables), "persons": _persons(spark, tables),
+                                         "roads": _roads(spark, tables), "vehicles": _vehicles(spark, tables)})
 
 
 def orphan_persons(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned persons whose accident does not survive cleaning."""
-    raw = _raw(spark, tables)
-    return audits.orphan_persons(clean_person_rows(raw["persons"]), clean_accident_rows(raw["accidents"]),
-                                 raw_persons=raw["persons"])
+    raw = read_raw(spark, tables, "persons")
+    return audits.orphan_persons(clean_person_rows(raw), _accidents(spark, tables), raw_persons=raw)
 
 
 def accidents_without_road(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned accidents without a cleaned road row."""
-    clean = _clean(spark, tables)
-    return audits.accidents_without(clean["accidents"], clean["roads"])
+    return audits.accidents_without(_accidents(spark, tables, "dep", "date_accident"), _roads(spark, tables))
 
 
 def accidents_without_persons(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned accidents without any cleaned person."""
-    clean = _clean(spark, tables)
-    return audits.accidents_without(clean["accidents"], clean["persons"])
+    return audits.accidents_without(_accidents(spark, tables, "dep", "date_accident"), _persons(spark, tables))
 
 
 def persons_without_vehicle(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned persons whose vehicle reference matches no cleaned vehicle of the accident."""
-    clean = _clean(spark, tables)
-    return audits.persons_without_vehicle(clean["persons"], clean["vehicles"])
+    persons = _persons(spark, tables, "id_vehicule", "num_veh", "catu")
+    return audits.persons_without_vehicle(persons, _vehicles(spark, tables))
 
 
 def vehicle_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned vehicles and distinct accidents per vehicle category."""
-    return audits.vehicle_category_counts(clean_vehicle_rows(read_raw(spark, tables, "vehicles")))
+    return audits.vehicle_category_counts(_vehicles(spark, tables, "catv"))
 
 
 def vehicle_count_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Number of accident keys having exactly k cleaned vehicles."""
-    return audits.vehicle_count_distribution(clean_vehicle_rows(read_raw(spark, tables, "vehicles")))
+    return audits.vehicle_count_distribution(_vehicles(spark, tables))
 
 
 def accident_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,14 +197,13 @@ def accident_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
 
 def person_facts(spark: SparkSession, tables: str) -> DataFrame:
     """One row per cleaned person of a surviving accident, with the accident's attributes."""
-    raw = _raw(spark, tables)
-    return person_fact_rows(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
-                            raw_persons=raw["persons"])
+    accidents = _accidents(spark, tables, "dep", "atm", "date_accident", "heure")
+    return person_fact_rows(accidents, _persons(spark, tables), raw_persons=read_raw(spark, tables, "persons"))
 
 
 def severity_by_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Persons, deaths and fatality rate per weather condition, highest rate first."""
-    return reports.severity_by_weather(_outcomes(spark, tables))
+    return reports.severity_by_weather(_outcomes(spark, tables, "atm"))
 
 
 def road_category_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -208,67 +213,67 @@ def road_category_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def department_death_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Departments ranked by deaths, with the cumulative share of all deaths."""
-    return reports.department_death_ranking(_outcomes(spark, tables))
+    return reports.department_death_ranking(_outcomes(spark, tables, "dep"))
 
 
 def top_departments_by_deaths(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty departments with the most deaths."""
-    return reports.top_departments_by_deaths(reports.department_death_ranking(_outcomes(spark, tables)))
+    return reports.top_departments_by_deaths(reports.department_death_ranking(_outcomes(spark, tables, "dep")))
 
 
 def departments_covering_half_of_deaths(spark: SparkSession, tables: str) -> DataFrame:
     """Top departments until half of all deaths is reached."""
-    return reports.departments_covering_half_of_deaths(reports.department_death_ranking(_outcomes(spark, tables)))
+    return reports.departments_covering_half_of_deaths(reports.department_death_ranking(_outcomes(spark, tables, "dep")))
 
 
 def hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour of day: persons, deaths, fatality rate and rank by volume."""
-    return reports.hourly_profile(_outcomes(spark, tables))
+    return reports.hourly_profile(_outcomes(spark, tables, "heure"))
 
 
 def weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per day of week (1 = Sunday): persons, deaths and fatality rate."""
-    return reports.weekday_profile(_outcomes(spark, tables))
+    return reports.weekday_profile(_outcomes(spark, tables, "date_accident"))
 
 
 def weekday_hour_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Persons and deaths per day of week and hour."""
-    return reports.weekday_hour_grid(_outcomes(spark, tables))
+    return reports.weekday_hour_grid(_outcomes(spark, tables, "date_accident", "heure"))
 
 
 def monthly_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per calendar month: persons, deaths and fatality rate."""
-    return reports.monthly_profile(_outcomes(spark, tables))
+    return reports.monthly_profile(_outcomes(spark, tables, "date_accident"))
 
 
 def department_weather_severity(spark: SparkSession, tables: str) -> DataFrame:
     """Persons, deaths and fatality rate per department and weather."""
-    return reports.severity(_outcomes(spark, tables), ["dep", "atm"])
+    return reports.severity(_outcomes(spark, tables, "dep", "atm"), ["dep", "atm"])
 
 
 def department_weather_mean_code(spark: SparkSession, tables: str) -> DataFrame:
     """Persons and plain mean outcome code per department and weather."""
-    return reports.department_weather_mean_code(_outcomes(spark, tables))
+    return reports.department_weather_mean_code(_outcomes(spark, tables, "dep", "atm"))
 
 
 def department_peak_hour(spark: SparkSession, tables: str) -> DataFrame:
     """For each department, the hour(s) with the most persons involved."""
-    return reports.department_peak_hour(_outcomes(spark, tables))
+    return reports.department_peak_hour(_outcomes(spark, tables, "dep", "heure"))
 
 
 def severity_by_lighting(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per lighting condition."""
-    return reports.severity(_outcomes(spark, tables), ["lum"])
+    return reports.severity(_outcomes(spark, tables, "lum"), ["lum"])
 
 
 def severity_by_collision_type(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per collision type."""
-    return reports.severity(_outcomes(spark, tables), ["col"])
+    return reports.severity(_outcomes(spark, tables, "col"), ["col"])
 
 
 def severity_by_urban_area(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate inside and outside built-up areas."""
-    return reports.severity(_outcomes(spark, tables), ["agg"])
+    return reports.severity(_outcomes(spark, tables, "agg"), ["agg"])
 
 
 def severity_by_surface(spark: SparkSession, tables: str) -> DataFrame:
@@ -283,70 +288,65 @@ def severity_by_speed_limit(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_road_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Persons, deaths and fatality rate per weather and road category."""
-    return reports.severity(_outcomes_with_roads(spark, tables), ["atm", "catr"])
+    return reports.severity(_outcomes_with_roads(spark, tables, "atm"), ["atm", "catr"])
 
 
 def severity_by_user_category(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate for drivers, passengers and pedestrians."""
-    raw = _raw(spark, tables)
-    return reports.severity_by_person_attribute(clean_accident_rows(raw["accidents"]),
-                                                clean_person_rows(raw["persons"]), "catu")
+    return reports.severity_by_person_attribute(_accidents(spark, tables), _persons(spark, tables, "catu"), "catu")
 
 
 def severity_by_age_group(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per age band at the time of the accident."""
-    raw = _raw(spark, tables)
-    return reports.severity_by_age_group(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]))
+    return reports.severity_by_age_group(_accidents(spark, tables, "an"), _persons(spark, tables, "an_nais"))
 
 
 def severity_by_safety_equipment(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per first safety equipment code."""
-    raw = _raw(spark, tables)
-    return reports.severity_by_safety_equipment(clean_accident_rows(raw["accidents"]),
-                                                clean_person_rows(raw["persons"]))
+    return reports.severity_by_safety_equipment(_accidents(spark, tables), _persons(spark, tables, "secu1"))
 
 
 def department_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Persons, deaths and fatality rate per department and month."""
-    return reports.department_monthly_trend(_outcomes(spark, tables))
+    return reports.department_monthly_trend(_outcomes(spark, tables, "dep", "date_accident"))
 
 
 def severity_by_obstacle(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per fixed obstacle hit by the person's vehicle."""
-    clean = _clean(spark, tables)
-    return reports.severity_by_obstacle(clean["accidents"], clean["persons"], clean["vehicles"])
+    return reports.severity_by_obstacle(_accidents(spark, tables), _persons(spark, tables, "id_vehicule"),
+                                   _vehicles(spark, tables, "obs"))
 
 
 def severity_by_manoeuvre(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per main manoeuvre of the person's vehicle."""
-    clean = _clean(spark, tables)
-    return reports.severity_by_manoeuvre(clean["accidents"], clean["persons"], clean["vehicles"])
+    return reports.severity_by_manoeuvre(_accidents(spark, tables), _persons(spark, tables, "id_vehicule"),
+                                   _vehicles(spark, tables, "manv"))
 
 
 def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rate per category of the person's vehicle."""
-    clean = _clean(spark, tables)
-    return reports.severity_by_vehicle_category(clean["accidents"], clean["persons"], clean["vehicles"])
+    return reports.severity_by_vehicle_category(_accidents(spark, tables), _persons(spark, tables, "id_vehicule"),
+                                   _vehicles(spark, tables, "catv"))
 
 
 def department_road_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Accidents per department and road category."""
-    raw = _raw(spark, tables)
-    return reports.department_road_counts(clean_accident_rows(raw["accidents"]), clean_road_rows(raw["roads"]))
+    return reports.department_road_counts(_accidents(spark, tables, "dep"), _roads(spark, tables, "catr"))
+
+
+def department_road_counts_broadcast(spark: SparkSession, tables: str, max_bytes: int = 10_000_000) -> DataFrame:
+    """Accidents per department and road category, broadcasting the road side within a size bound."""
+    return reports.department_road_counts_within(_accidents(spark, tables, "dep"), _roads(spark, tables, "catr"), max_bytes)
 
 
 def accidents_by_department(spark: SparkSession, tables: str) -> DataFrame:
     """True accident counts, fatal accidents and persons per department."""
-    raw = _raw(spark, tables)
-    return reports.accident_counts(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
-                                   "dep", with_persons=True)
+    return reports.accident_counts(_accidents(spark, tables, "dep"), _persons(spark, tables), "dep", with_persons=True)
 
 
 def hourly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
     """True accident counts and fatal accidents per hour of day."""
-    raw = _raw(spark, tables)
-    return reports.accident_counts(clean_accident_rows(raw["accidents"]), clean_person_rows(raw["persons"]),
-                                   "heure", with_persons=False)
+    return reports.accident_counts(_accidents(spark, tables, "heure"), _persons(spark, tables), "heure", with_persons=False)
 
 
 # Feed (batch) -----------------------------------------------------------------------------------
@@ -363,7 +363,7 @@ def feed_lateness_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_batch_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Persons per department in the feed versus the batch person facts."""
-    return feed.feed_batch_reconciliation(_feed(spark, tables), _outcomes(spark, tables))
+    return feed.feed_batch_reconciliation(_feed(spark, tables), _outcomes(spark, tables, "dep"))
 
 
 # Layers and exports -----------------------------------------------------------------------------

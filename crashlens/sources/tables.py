@@ -35,9 +35,14 @@ def read_delimited(
     mode: str = "PERMISSIVE",
     enforce_schema: bool = True,
     multi_line: bool = False,
+    quote: str = '"',
+    escape: str = '"',
 ) -> DataFrame:
     """Typed scan of delimited text.
 
+    A quoted field may hold separators, and quotes written twice; ``escape="\\\\"`` reads
+    files that put a backslash before them.  Blanks around a value belong to it.
+
     Columns bind by position to ``spec.schema``; an empty field is NULL, and in the
     default PERMISSIVE mode a value that does not fit its type becomes NULL instead
     of failing.  ``mode="FAILFAST"`` makes malformed rows raise instead.  Files are
@@ -53,6 +58,8 @@ def read_delimited(
         .option("mode", mode)
         .option("enforceSchema", enforce_schema)
         .option("multiLine", multi_line)
+        .option("quote", quote)
+        .option("escape", escape)
         .csv(path)
     )
 
@@ -96,7 +103,8 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode
     """
     partition_by = list(partition_by)
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
+    # Also where sessions overwrite single partitions by default, old ones must go.
+    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -127,13 +135,16 @@ def export_shards(df: DataFrame, path: str, n_shards: int = 10) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by :func:`export_shards` back with a declared schema."""
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").option("escape", '"').csv(path)
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name",

@@ -92,8 +92,9 @@ DISTINCT_ACCIDENTS = RunningReport(
 
 def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # The whole result so far; rewriting it for a replayed epoch gives the same table.
-        batch.write.mode("overwrite").parquet(path)
+        # The whole result so far, as one file in a folder of its own: it appears at once or
+        # not at all, and snapshots being read stay.  A replayed epoch writes the same again.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
@@ -109,8 +110,8 @@ def start_report(
 ) -> StreamingQuery:
     """Start one running report in complete mode, checkpointed at ``checkpoint``.
 
-    With ``snapshot_path`` every batch overwrites a Parquet snapshot of the whole result;
-    otherwise the sorted snapshot is printed to the console.  ``trigger`` is passed to
+    With ``snapshot_path`` every batch adds a Parquet snapshot of the whole result, numbered
+    by its epoch; otherwise the sorted snapshot is printed to the console.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: every 5 seconds).
     """
     result = report.build(stream)
@@ -137,7 +138,9 @@ def run_to_completion(stream: DataFrame, report: RunningReport, checkpoint: str,
 
 def read_snapshot(spark: SparkSession, snapshot_path: str, report: RunningReport) -> DataFrame:
     """The latest snapshot written by a running report, listed in the report's order."""
-    return spark.read.parquet(snapshot_path).orderBy(*report.order())
+    snapshots = spark.read.parquet(snapshot_path)
+    latest = snapshots.agg(F.max("epoch")).first()[0]
+    return snapshots.where(F.col("epoch") == latest).drop("epoch").orderBy(*report.order())
 
 
 def start_live_reports(spark: SparkSession, landing: str, checkpoint_root: str,

@@ -74,7 +74,7 @@ def test_distinct_accident_estimate_within_bound(spark, feed, tmp_path):
     deliver(feed, str(tmp_path / "landing" / "w0"), file_names(feed))
     run_to_completion(read_feed_stream(spark, str(tmp_path / "landing"), max_files_per_trigger=10),
                       DISTINCT_ACCIDENTS, str(tmp_path / "ck"), str(tmp_path / "snap"))
-    got = {r["dep"]: (r["n_accidents"], r["n_persons"]) for r in spark.read.parquet(str(tmp_path / "snap")).collect()}
+    got = {r["dep"]: (r["n_accidents"], r["n_persons"]) for r in read_snapshot(spark, str(tmp_path / "snap"), DISTINCT_ACCIDENTS).collect()}
     exact = {r["dep"]: (r["d"], r["n"]) for r in
              feed.groupBy("dep").agg(F.countDistinct("Num_Acc").alias("d"), F.count("*").alias("n")).collect()}
     assert got.keys() == exact.keys()
@@ -92,5 +92,5 @@ def test_live_reports_run_side_by_side(spark, feed, tmp_path):
     for q in queries:
         q.awaitTermination()
     assert sorted(q.name for q in queries) == ["department_totals", "weather_severity"]
-    got = spark.read.parquet(str(tmp_path / "snap" / "weather_severity"))
+    got = read_snapshot(spark, str(tmp_path / "snap" / "weather_severity"), WEATHER_SEVERITY)
     assert sorted(rows_of(got)) == sorted(rows_of(weather_severity(feed)))
