@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -26,7 +27,6 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from crashlens.llm.tables import read_table
 
@@ -235,7 +235,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-SLICE = 1000
+SLICE = 250
 
 
 def _sliced(series: pd.Series) -> Iterator[pd.Series]:
@@ -274,13 +274,29 @@ def decode(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col:
     return df.withColumn(text_col, text(F.col(f"`{ids_col}`")))
 
 
+def round_trip(df: DataFrame, vocabulary: str, text_col: str = "text", result_col: str = "round_trip") -> DataFrame:
+    """Add a struct that sums up a text encoded and decoded again, to compare codecs and copies.
+
+    Its fields are n_tokens, ids_sha256 (of the ids as :func:`encode` writes them) and
+    decoded_sha256 (of the text that :func:`decode` gives, in UTF-8).  Ids and texts stay
+    in the worker, so this needs far less memory than adding both as columns.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def sums(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec, encoder = _codec(vocabulary)
+        for batch in batches:
+            rows = []
+            for part in _sliced(batch):
+                for ids in encoder(part):
+                    text = codec.decode(np.frombuffer(ids, "<u4").tolist())
+                    rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], dtype=object).astype({"n_tokens": "int64"})
+
+    return df.withColumn(result_col, sums(F.col(f"`{text_col}`").cast("string")))
+
+
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens and digests of ids and text."""
-    vocabulary = read_vocabulary()
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return decode(encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        F.floor(F.length("token_ids") / 4).cast(LongType()).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return round_trip(docs, read_vocabulary()).select("doc_id", "round_trip.*")
