@@ -101,7 +101,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         found = found.unionByName(some)
 
     name, place = ["length", "first", "last"], F.struct(*DOCUMENT, "start")
-    originals = found.groupBy(*name).agg(F.min(place).alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    # Written first, so that the join can split a window that very many documents share.
+    originals = stored(
+        found.groupBy(*name).agg(F.min(place).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "line-originals")
     return found.join(originals, name).where(place > F.col("original")).select(*DOCUMENT, "start", "length")
 
 
