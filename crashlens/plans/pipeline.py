@@ -7,7 +7,11 @@ written with Spark's overwrite mode: a rerun replaces them whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import reports
 from crashlens.plans.cleaning import (
@@ -19,9 +23,9 @@ from crashlens.plans.cleaning import (
     rejected_persons,
 )
 from crashlens.plans.facts import PERSON_FACTS_CTE, accident_outcomes
-from crashlens.session import ensure_checkpoint_dir
+from crashlens.session import ensure_checkpoint_dir, fresh_folder
 from crashlens.sources.schemas import SILVER_TABLES
-from crashlens.sources.tables import read_silver, row_counts, write_table, write_tables
+from crashlens.sources.tables import PUBLISHED_FILES, load_published_files, read_silver, row_counts, write_table, write_tables
 
 GOLD_REPORTS = (
     "severity_by_weather",
@@ -82,6 +86,29 @@ def batch_run(spark: SparkSession, raw: dict[str, DataFrame], silver: str, gold:
     return spark.read.parquet(audit_path)
 
 
+def published_files_run(spark: SparkSession, folder: str, silver: str, gold: str, files: Mapping[str, str] = PUBLISHED_FILES,
+                        encoding: str = "ISO-8859-1") -> DataFrame:
+    """Published text files to silver and gold in the given folders, replacing what they held.
+
+    Returns one row per table written: layer, table_name, n_rows and n_values (fields that
+    are not NULL).  The text is parsed once, into Parquet in the shared working folder.
+    """
+    loaded = load_published_files(spark, folder, files, encoding)
+    bronze = fresh_folder(spark, "bronze")
+    write_tables([(df, f"{bronze}/{name}", ()) for name, df in loaded.items()])
+    silver_build(spark, {name: spark.read.schema(df.schema).parquet(f"{bronze}/{name}") for name, df in loaded.items()}, silver)
+    gold_build(spark, silver, gold)
+    written = [("silver", name, read_silver(spark, silver, name)) for name in SILVER_TABLES]
+    written += [("gold", name, spark.read.parquet(f"{gold}/{name}")) for name in GOLD_REPORTS]
+    return reduce(DataFrame.unionAll, [_size_of(*table) for table in written])
+
+
+def _size_of(layer: str, name: str, table: DataFrame) -> DataFrame:
+    values = reduce(Column.__add__, [F.count(F.col(f"`{c}`")) for c in table.columns])
+    return table.agg(F.count(F.lit(1)).alias("n_rows"), values.alias("n_values")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows", "n_values")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 SILVER_BUILD_SQL = CLEANING_AUDIT_SQL
 BATCH_RUN_SQL = CLEANING_AUDIT_SQL

@@ -30,6 +30,7 @@ from crashlens.plans.facts import (
 log = logging.getLogger(__name__)
 
 WET_SURFACE = 2
+PEDESTRIAN = 3
 # An accident key and a road category in a row's fixed-size form.
 ROAD_ROW_BYTES = 24
 
@@ -196,6 +197,24 @@ def severity_by_vehicle_category(clean_accidents: DataFrame, clean_persons: Data
     return severity_by_vehicle_attribute(clean_accidents, clean_persons, clean_vehicles, "catv")
 
 
+def collision_partner_matrix(clean_accidents: DataFrame, clean_persons: DataFrame, clean_vehicles: DataFrame) -> DataFrame:
+    """Persons, deaths and fatality rate per own and opposing vehicle category.
+
+    Counts accidents with exactly two vehicles, and their persons other than pedestrians
+    who belong to one of the two.  An unknown category is a category of its own.
+    """
+    vehicle = F.struct("id_vehicule", "catv")
+    pairs = clean_vehicles.groupBy(KEY).agg(
+        count_rows().alias("_vehicles"), F.min(vehicle).alias("_one"), F.max(vehicle).alias("_two")).where("_vehicles = 2")
+    pairs = pairs.join(clean_accidents.select(KEY), KEY, "left_semi")
+    inside = clean_persons.where(F.coalesce(F.col("catu") != PEDESTRIAN, F.lit(True)))
+    rolled = person_outcomes(inside, ["id_vehicule"]).join(pairs, KEY)
+    is_one = F.col("id_vehicule") == F.col("_one.id_vehicule")
+    seated = rolled.where(is_one | (F.col("id_vehicule") == F.col("_two.id_vehicule")))
+    own, other = (F.when(is_one, F.col(f"{x}.catv")).otherwise(F.col(f"{y}.catv")) for x, y in (("_one", "_two"), ("_two", "_one")))
+    return severity(seated.select(own.alias("catv"), other.alias("other_catv"), "n_persons", "n_killed"), ["catv", "other_catv"])
+
+
 # Age bands of a person at the time of the accident (years), lowest first; the last is open.
 AGE_BANDS = [(0, 17), (18, 24), (25, 34), (35, 44), (45, 54), (55, 64), (65, 74), (75, None)]
 
@@ -276,6 +295,14 @@ _PERSONS_WITH_VEHICLES = (
 )
 SEVERITY_BY_VEHICLE_CATEGORY_SQL = _severity_sql("v.catv", _PERSONS_WITH_VEHICLES)
 
+COLLISION_PARTNER_MATRIX_SQL = _severity_sql("catv, other_catv", """(
+  SELECT p.grav, v.catv, o.catv AS other_catv
+  FROM clean_persons p JOIN clean_accidents a ON p.Num_Acc = a.Num_Acc
+  JOIN clean_vehicles v ON v.Num_Acc = p.Num_Acc AND v.id_vehicule = p.id_vehicule
+  JOIN clean_vehicles o ON o.Num_Acc = p.Num_Acc AND o.id_vehicule <> p.id_vehicule
+  WHERE p.catu IS DISTINCT FROM 3
+    AND p.Num_Acc IN (SELECT Num_Acc FROM clean_vehicles GROUP BY Num_Acc HAVING count(*) = 2))""")
+
 ROAD_CATEGORY_PROFILE_SQL = f"""WITH {PERSON_FACTS_CTE},
 totals AS (
   SELECT catr, count(*) AS n_persons, CAST(sum(vma) AS BIGINT) AS vma_total, count(vma) AS vma_count,

@@ -329,6 +329,12 @@ def severity_by_vehicle_category(spark: SparkSession, tables: str) -> DataFrame:
                                    _vehicles(spark, tables, "catv"))
 
 
+def collision_partner_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rate per own and opposing vehicle category, in collisions of two vehicles."""
+    return reports.collision_partner_matrix(_accidents(spark, tables), _persons(spark, tables, "id_vehicule", "catu"),
+                                            _vehicles(spark, tables, "catv"))
+
+
 def department_road_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Accidents per department and road category."""
     return reports.department_road_counts(_accidents(spark, tables, "dep"), _roads(spark, tables, "catr"))

@@ -87,6 +87,24 @@ def load_bronze(spark: SparkSession, folder: str, fmt: str = "parquet", **csv_op
     }
 
 
+# Names of the published files, without the year that some editions add.
+PUBLISHED_FILES = {"accidents": "caracteristiques.csv", "roads": "lieux.csv", "vehicles": "vehicules.csv", "persons": "usagers.csv"}
+
+
+def load_published_files(spark: SparkSession, folder: str, files: Mapping[str, str] = PUBLISHED_FILES,
+                         encoding: str = "ISO-8859-1") -> dict[str, DataFrame]:
+    """The four raw tables from published text files, whatever their names.
+
+    ``files`` names the file of each table; those left out have their usual name.  Quoted
+    fields may hold line breaks, so each file is read by one task.
+    """
+    files = {**PUBLISHED_FILES, **files}
+    return {
+        name: apply_renames(read_delimited(spark, f"{folder.rstrip('/')}/{files[name]}", spec, encoding=encoding, multi_line=True), spec)
+        for name, spec in RAW_TABLES.items()
+    }
+
+
 def read_silver(spark: SparkSession, silver: str, name: str) -> DataFrame:
     """A silver table read back with its declared schema (``dep`` stays text)."""
     spec = SILVER_TABLES[name]

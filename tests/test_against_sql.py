@@ -34,6 +34,7 @@ CASES = {
     "severity_by_speed_limit": (runs.severity_by_speed_limit, reports.SEVERITY_BY_SPEED_LIMIT_SQL),
     "severity_by_user_category": (runs.severity_by_user_category, reports.SEVERITY_BY_USER_CATEGORY_SQL),
     "severity_by_vehicle_category": (runs.severity_by_vehicle_category, reports.SEVERITY_BY_VEHICLE_CATEGORY_SQL),
+    "collision_partner_matrix": (runs.collision_partner_matrix, reports.COLLISION_PARTNER_MATRIX_SQL),
     "severity_by_age_group": (runs.severity_by_age_group, reports.SEVERITY_BY_AGE_GROUP_SQL),
     "severity_by_safety_equipment": (runs.severity_by_safety_equipment, reports.SEVERITY_BY_SAFETY_EQUIPMENT_SQL),
     "department_monthly_trend": (runs.department_monthly_trend, reports.DEPARTMENT_MONTHLY_TREND_SQL),
