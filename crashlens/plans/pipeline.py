@@ -7,7 +7,7 @@ written with Spark's overwrite mode: a rerun replaces them whole.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +54,12 @@ def silver_build(spark: SparkSession, raw: dict[str, DataFrame], silver: str, st
     return audit(raw, stored)
 
 
+def write_silver_tables(raw: dict[str, DataFrame], silver: str, names: Sequence[str]) -> None:
+    """Clean and write only the named tables of the silver layer."""
+    clean = clean_all(raw)
+    write_tables([(clean[name], f"{silver}/{name}", SILVER_TABLES[name].partition_by) for name in names])
+
+
 def gold_reports(accidents: DataFrame, persons: DataFrame, roads: DataFrame) -> dict[str, DataFrame]:
     """The six gold reports from cleaned tables.  The rolled-up facts are checkpointed once and shared."""
     outcomes = accident_outcomes(accidents, persons, ["dep", "atm", "heure", "date_accident"]).checkpoint()

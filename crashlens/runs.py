@@ -29,7 +29,7 @@ from crashlens.plans.cleaning import (
     rejected_persons as rejected_person_rows,
 )
 from crashlens.plans.facts import PERSON_FACTS_CTE, PERSON_FACTS_SQL, accident_outcomes, person_facts as person_fact_rows
-from crashlens.plans.pipeline import batch_run as run_batch, gold_build as build_gold, silver_build as build_silver
+from crashlens.plans.pipeline import batch_run as run_batch, gold_build as build_gold, silver_build as build_silver, write_silver_tables
 from crashlens.session import fresh_folder
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA, PERSON_FEED
 from crashlens.sources.tables import (
@@ -374,9 +374,10 @@ def feed_batch_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 # Layers and exports -----------------------------------------------------------------------------
 
-def _silver(spark: SparkSession, tables: str) -> str:
+def _silver(spark: SparkSession, tables: str, *names: str) -> str:
+    """A new silver layer that holds the named tables alone."""
     silver = fresh_folder(spark, "silver")
-    build_silver(spark, load_bronze(spark, tables), silver)
+    write_silver_tables(load_bronze(spark, tables), silver, names)
     return silver
 
 
@@ -387,7 +388,7 @@ def silver_build(spark: SparkSession, tables: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, tables: str) -> DataFrame:
     """Build silver, then write the six gold reports and return their row counts."""
-    return build_gold(spark, _silver(spark, tables), fresh_folder(spark, "gold"))
+    return build_gold(spark, _silver(spark, tables, "accidents", "persons", "roads"), fresh_folder(spark, "gold"))
 
 
 def batch_run(spark: SparkSession, tables: str) -> DataFrame:
@@ -398,24 +399,24 @@ def batch_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_reload(spark: SparkSession, tables: str) -> DataFrame:
     """Silver accidents read back with their declared schema."""
-    return read_silver(spark, _silver(spark, tables), "accidents")
+    return read_silver(spark, _silver(spark, tables, "accidents"), "accidents")
 
 
 def silver_department_slice(spark: SparkSession, tables: str, department: str = "13") -> DataFrame:
     """Silver accidents of one department, reading only its partition."""
-    accidents = read_silver(spark, _silver(spark, tables), "accidents")
+    accidents = read_silver(spark, _silver(spark, tables, "accidents"), "accidents")
     return accidents.where(F.col("dep") == department)
 
 
 def silver_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned accidents stored per department partition."""
-    accidents = read_silver(spark, _silver(spark, tables), "accidents")
+    accidents = read_silver(spark, _silver(spark, tables, "accidents"), "accidents")
     return accidents.groupBy("dep").agg(F.count(F.lit(1)).alias("n_accidents"))
 
 
 def severity_by_weather_for_department(spark: SparkSession, tables: str, department: str = "75") -> DataFrame:
     """Weather severity of one department, from its silver partition."""
-    silver = _silver(spark, tables)
+    silver = _silver(spark, tables, "accidents", "persons")
     accidents = read_silver(spark, silver, "accidents").where(F.col("dep") == department)
     outcomes = accident_outcomes(accidents, read_silver(spark, silver, "persons"), ["atm"])
     return reports.severity_by_weather(outcomes)
