@@ -1,7 +1,7 @@
 """Joining texts whose word shingles overlap, by prefixes under several token orders.
 
-A global order of all shingles is a hash function; a set's prefix under it is the set's
-first shingle.  Two sets with Jaccard similarity ``s`` have the same prefix under one
+A global order of all shingles is a hash function with a random factor of its own; a set's
+prefix under it is the set's first shingle.  Two sets with Jaccard similarity ``s`` have the same prefix under one
 order with probability ``s``.  Sets become candidates only if they agree under all
 ``ORDERS`` orders of a group at once, which unlike sets hardly do; ``GROUPS`` groups
 leave a pair at the threshold of 0.85 out with a probability of 5e-9.
@@ -32,6 +32,8 @@ ORDERS = 3
 GROUPS = 20
 PARITY_BITS = 4096
 LEADER_ROUNDS = 3
+# Factors with a simple ratio would put the same shingles first under many orders.
+FACTORS = np.random.default_rng(11).integers(0, 2**64, (GROUPS, ORDERS), dtype=np.uint64) | np.uint64(1)
 
 
 def _prefix_keys(shingles: np.ndarray) -> list[int]:
@@ -39,8 +41,7 @@ def _prefix_keys(shingles: np.ndarray) -> list[int]:
     keys = []
     for group in range(GROUPS):
         key = np.full(1, group, np.uint64)
-        for order in range(ORDERS):
-            factor = np.uint64((2 * (group * ORDERS + order) + 1) * 0xD6E8FEB86659FD93 % 2**64)
+        for factor in FACTORS[group]:
             turned = shingles * factor
             key = mixed(key * np.uint64(3) + (turned ^ (turned >> np.uint64(32))).min())
         keys.append(int(key.view(np.int64)[0]))

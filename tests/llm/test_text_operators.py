@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from crashlens.llm.backoff_scores import score_texts
 from crashlens.llm.bpe import VOCABULARY_FILE, decode, encode, read_vocabulary
-from crashlens.llm.jaccard_join import similar_text_groups
+from crashlens.llm.jaccard_join import _prefix_keys, similar_text_groups
 from crashlens.llm.line_runs import remove_repeated_runs
 from crashlens.llm.repeated_bytes import remove_repeated_bytes
 from crashlens.llm.token_store import read_tokens, write_tokens
@@ -127,3 +128,12 @@ def test_scores_leave_the_document_out(spark, texts):
 @pytest.mark.parametrize("operator", [similar_text_groups, remove_repeated_runs, remove_repeated_bytes, score_texts])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pairs_at_the_threshold_share_a_prefix():
+    rng = np.random.default_rng(8)
+    missed = 0
+    with np.errstate(over="ignore"):
+        for shingles in rng.integers(0, 2**64, (10_000, 40), dtype=np.uint64):  # 34 of 40 are in both sets: 0.85
+            missed += not set(_prefix_keys(shingles[:37])) & set(_prefix_keys(np.delete(shingles, [34, 35, 36])))
+    assert missed == 0
