@@ -9,9 +9,10 @@ For two balls, the angles between their centres and to their members often decid
 all pairs at once that they link; the others are compared vector by vector in double
 precision.  Only counts and one link for each two balls leave a task.
 
-A beam is widened for queries that fill it with hits.  In every pair of shards, an audit
-compares some queries with a scan of all nodes; unless all links are found, all beams are
-doubled and searched again.
+Queries that fill their beam with hits are compared with all nodes instead.  In every pair
+of shards, an audit looks up the nearest nodes of some queries, whether or not they link;
+if the graph misses any, all queries are compared with all nodes.  In a shard this takes
+no longer than a search with a wide beam, and misses nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ SHARD_ROWS = 65_536
 BALL_COSINE = 0.985
 BEAM = 32
 AUDITED_QUERIES = 64
+AUDITED_NODES = 10
 SEARCHED_AT_ONCE = 1024
+SCANNED_AT_ONCE = 256
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -57,28 +60,38 @@ def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"d": rows["d"].iloc[:1].to_numpy(), "shard": rows["shard"].iloc[:1].to_numpy(), "data": [data]})
 
 
-def _hits(graph: SmallWorld, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a node whose similarity reaches the query's ``least``."""
+def _finds_nearest(graph: SmallWorld, queries: np.ndarray, own: bool) -> bool:
+    """Whether the graph leads some of the queries to all of their nearest nodes, similar enough or not.
+    With ``own``, the queries are the nodes themselves, and each one's nearest other nodes count."""
     audited = np.linspace(0, len(queries) - 1, min(AUDITED_QUERIES, len(queries))).astype(int)
-    expected = int((queries[audited] @ graph.nodes.T >= least[audited, None]).sum())
-    beam = min(BEAM, len(graph.nodes))
-    while True:
-        found, left, width = [], np.arange(len(queries)), beam
-        while len(left):
-            full = []
-            for at in range(0, len(left), SEARCHED_AT_ONCE):
-                some = left[at : at + SEARCHED_AT_ONCE]
-                ids, sims = graph.search(queries[some], width)
-                hit = (sims >= least[some, None]) & (ids >= 0)
-                crowded = hit.all(1) & (width < len(graph.nodes))
-                a, b = np.nonzero(hit & ~crowded[:, None])
-                found.append((some[a], ids[a, b]))
-                full.append(some[crowded])
-            left, width = np.concatenate(full), min(2 * width, len(graph.nodes))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        if beam >= len(graph.nodes) or np.isin(a, audited).sum() >= expected:
-            return a, b
-        beam = min(2 * beam, len(graph.nodes))
+    count = min(AUDITED_NODES + own, len(graph.nodes))
+    true = queries[audited] @ graph.nodes.T
+    least = np.partition(true, len(graph.nodes) - count, axis=1)[:, len(graph.nodes) - count]
+    ids, sims = graph.search(queries[audited], min(BEAM, len(graph.nodes)))
+    # Sums in another order differ in their last digits.
+    return bool((((sims >= least[:, None] - 1e-6) & (ids >= 0)).sum(1) >= count).all())
+
+
+def _hits(graph: SmallWorld, queries: np.ndarray, least: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a node whose similarity reaches the query's ``least``."""
+    found, left = [], np.arange(len(queries))
+    if len(graph.nodes) > BEAM and _finds_nearest(graph, queries, own):
+        full = []
+        for at in range(0, len(left), SEARCHED_AT_ONCE):
+            some = left[at : at + SEARCHED_AT_ONCE]
+            ids, sims = graph.search(queries[some], BEAM)
+            hit = (sims >= least[some, None]) & (ids >= 0)
+            crowded = hit.all(1)
+            a, b = np.nonzero(hit & ~crowded[:, None])
+            found.append((some[a], ids[a, b]))
+            full.append(some[crowded])
+        left = np.concatenate(full)
+    for at in range(0, len(left), SCANNED_AT_ONCE):
+        some = left[at : at + SCANNED_AT_ONCE]
+        a, b = np.nonzero(queries[some] @ graph.nodes.T >= least[some, None])
+        found.append((some[a], b))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    return a, b
 
 
 def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +99,7 @@ def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarra
     limit = np.arccos(least_cosine)
     graph = SmallWorld(b["centres"].astype(np.float32), [b[f"links{i}"] for i in range(len(b) - 7)], int(b["top"]))
     reach = np.cos(np.minimum(np.pi, limit + a["radius"] + b["radius"].max())) - 1e-5
-    x, y = _hits(graph, a["centres"].astype(np.float32), reach.astype(np.float32))
+    x, y = _hits(graph, a["centres"].astype(np.float32), reach.astype(np.float32), same)
     between = np.arccos(np.clip((a["centres"][x] * b["centres"][y]).sum(1), -1, 1))
     spread = a["radius"][x] + b["radius"][y]
     possible = between - spread <= limit + 1e-6

@@ -8,8 +8,9 @@ import pytest
 from crashlens.llm.components import connected_components
 from crashlens.llm.mixing import mix, plan_mix
 from crashlens.llm.nearest import nearest_by_product
+from crashlens.llm.small_world import SmallWorld
 from crashlens.llm.toxicity import score, train
-from crashlens.llm.vector_groups import similar_vector_groups
+from crashlens.llm.vector_groups import _hits, similar_vector_groups
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -54,6 +55,18 @@ def test_similar_vectors(spark, vectors, shard_rows):
     assert found == {i: (near[i].sum() - 1, group[i]) for i in range(len(unit))} | {i: (0, i) for i, *_ in ODD}
 
 
+def test_rare_links_are_found_where_the_graph_has_gaps():
+    rng = np.random.default_rng(4)
+    nodes = rng.normal(size=(3000, 32)).astype(np.float32)
+    nodes /= np.linalg.norm(nodes, axis=1)[:, None]
+    queries = rng.normal(size=(1000, 32)).astype(np.float32)
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
+    queries[[5, 501, 777]] = nodes[[2000, 2500, 2999]]
+    graph = SmallWorld(nodes, [np.full((3000, 32), -1)], 256)
+    a, b = _hits(graph, queries, np.full(1000, 0.9, np.float32))
+    assert sorted(zip(a.tolist(), b.tolist())) == [(5, 2000), (501, 2500), (777, 2999)]
+
+
 def test_nearest_neighbours(spark, vectors):
     x = vectors.astype(float)
     found = nearest_by_product(table(spark, vectors, ODD), "id % 20 = 0").collect()
