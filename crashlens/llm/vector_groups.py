@@ -3,7 +3,7 @@
 Vectors are dealt to shards by a hash of their id.  Each shard gets a navigable graph in
 which one node stands for a ball of vectors within ``BALL_COSINE`` of it, so a vector with
 thousands of near copies costs one node.  The balls of every shard then query the graph
-of every shard.
+of every shard, and a pair of balls counts for both whichever of them finds the other.
 
 For two balls, the angles between their centres and to their members often decide for
 all pairs at once that they link; the others are compared vector by vector in double
@@ -94,29 +94,49 @@ def _hits(graph: SmallWorld, queries: np.ndarray, least: np.ndarray, own: bool =
     return a, b
 
 
-def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links from each vector of shard ``a`` into shard ``b``: their number, and linked pairs of balls."""
-    limit = np.arccos(least_cosine)
+def _near_balls(a: dict, b: dict, own: bool, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Balls of ``a`` and of ``b`` that may link, found by looking up those of ``a`` in the graph of ``b``."""
     graph = SmallWorld(b["centres"].astype(np.float32), [b[f"links{i}"] for i in range(len(b) - 7)], int(b["top"]))
     reach = np.cos(np.minimum(np.pi, limit + a["radius"] + b["radius"].max())) - 1e-5
-    x, y = _hits(graph, a["centres"].astype(np.float32), reach.astype(np.float32), same)
-    between = np.arccos(np.clip((a["centres"][x] * b["centres"][y]).sum(1), -1, 1))
+    return _hits(graph, a["centres"].astype(np.float32), reach.astype(np.float32), own)
+
+
+def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two shards, or within one: their number for each vector of ``a`` and of ``b``, and linked pairs of balls.
+
+    A search may find a pair from one side only, so both sides search, and what either finds counts for both.
+    Within a shard, all links are counted for ``a``."""
+    limit = np.arccos(least_cosine)
+    x, y = _near_balls(a, b, same, limit)
+    if same:
+        every = np.arange(len(a["ends"]))
+        x, y = np.concatenate([np.minimum(x, y), every]), np.concatenate([np.maximum(x, y), every])
+    else:
+        back_y, back_x = _near_balls(b, a, same, limit)
+        x, y = np.concatenate([x, back_x]), np.concatenate([y, back_y])
+    x, y = np.divmod(np.unique(x * len(b["ends"]) + y), len(b["ends"]))
+    between = np.arccos(np.clip(np.concatenate([
+        (a["centres"][x[i : i + 50_000]] * b["centres"][y[i : i + 50_000]]).sum(1) for i in range(0, len(x), 50_000)] or [np.zeros(0)]), -1, 1))
     spread = a["radius"][x] + b["radius"][y]
     possible = between - spread <= limit + 1e-6
     x, y, certain = x[possible], y[possible], (between + spread <= limit - 1e-6)[possible]
-    counts, linked = np.zeros(len(a["ids"]), np.int64), certain.copy()
-    a_start, b_start = a["ends"] - np.diff(a["ends"], prepend=0), b["ends"] - np.diff(b["ends"], prepend=0)
-    sizes = (b["ends"] - b_start)[y]
-    ball_counts = np.bincount(x[certain], sizes[certain], len(a["ends"])).astype(np.int64)
-    counts += np.repeat(ball_counts, a["ends"] - a_start)
+    linked, once = certain.copy(), same & (x == y)
+    a_sizes, b_sizes = np.diff(a["ends"], prepend=0), np.diff(b["ends"], prepend=0)
+    a_start, b_start = a["ends"] - a_sizes, b["ends"] - b_sizes
+    back = certain & ~once
+    of_a = np.repeat(np.bincount(x[certain], b_sizes[y[certain]], len(a_sizes)).astype(np.int64), a_sizes)
+    of_b = np.repeat(np.bincount(y[back], a_sizes[x[back]], len(b_sizes)).astype(np.int64), b_sizes)
     for i in np.flatnonzero(~certain):
-        ours, theirs = slice(a_start[x[i]], a["ends"][x[i]]), b["unit"][b_start[y[i]] : b["ends"][y[i]]]
+        ours, theirs = slice(a_start[x[i]], a["ends"][x[i]]), slice(b_start[y[i]], b["ends"][y[i]])
         for at in range(ours.start, ours.stop, 1024):
             rows = slice(at, min(at + 1024, ours.stop))
-            got = (a["unit"][rows] @ theirs.T >= least_cosine).sum(1)
-            counts[rows] += got
-            linked[i] |= got.any()
-    return counts - same, np.column_stack([a["centre_ids"][x[linked]], b["centre_ids"][y[linked]]])
+            near = a["unit"][rows] @ b["unit"][theirs].T >= least_cosine
+            of_a[rows] += near.sum(1)
+            if not once[i]:
+                of_b[theirs] += near.sum(0)
+            linked[i] |= near.any()
+    links = np.column_stack([a["centre_ids"][x[linked]], b["centre_ids"][y[linked]]])
+    return (of_a + of_b - 1, np.zeros_like(of_b), links) if same else (of_a, of_b, links)
 
 
 def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9,
@@ -133,18 +153,20 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
     n_shards = max(1, -(-points.count() // shard_rows))
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
     shards = stored(points.withColumn("shard", shard).groupBy("d", "shard").applyInPandas(_index_shard, "d int, shard int, data binary"), "vector-shards")
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-    asking = shards.select("d", "shard", every.alias("other"), "data")
-    asked = shards.select("d", F.col("shard").alias("other"), every.alias("shard"), F.col("data").alias("other_data"))
+    # Each two shards meet once.
+    asking = shards.select("d", "shard", F.explode(F.sequence(F.lit(0), "shard")).alias("other"), "data")
+    asked = shards.select("d", F.col("shard").alias("other"), F.explode(F.sequence("shard", F.lit(n_shards - 1))).alias("shard"), F.col("data").alias("other_data"))
 
     def run(pair: pd.DataFrame) -> pd.DataFrame:
         row = pair.iloc[0]
         a, b = (dict(np.load(io.BytesIO(row[c]))) for c in ("data", "other_data"))
-        counts, links = _match(a, b, row["shard"] == row["other"], least_cosine)
-        centre = np.repeat(a["centre_ids"], np.diff(a["ends"], prepend=0))
-        links = links[links[:, 0] > links[:, 1]]
-        return pd.DataFrame({"id": np.concatenate([a["ids"], links[:, 0]]), "n_links": np.concatenate([counts, np.zeros(len(links), np.int64)]),
-                             "to": np.concatenate([centre, links[:, 1]])})
+        same = row["shard"] == row["other"]
+        of_a, of_b, links = _match(a, b, same, least_cosine)
+        sides = [(a, of_a)] if same else [(a, of_a), (b, of_b)]
+        centres = [np.repeat(side["centre_ids"], np.diff(side["ends"], prepend=0)) for side, _ in sides]
+        return pd.DataFrame({"id": np.concatenate([*(side["ids"] for side, _ in sides), links[:, 0]]),
+                             "n_links": np.concatenate([*(n for _, n in sides), np.zeros(len(links), np.int64)]),
+                             "to": np.concatenate([*centres, links[:, 1]])})
 
     found = stored(asking.join(asked, ["d", "shard", "other"]).groupBy("d", "shard", "other").applyInPandas(run, "id long, n_links long, to long"), "vector-links")
     groups = connected_components(found.where("id != to").select("id", "to"))

@@ -1,10 +1,13 @@
 """Classifier, mixing and vector operators on small tables that the tests make up."""
 
+import io
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from crashlens.llm import vector_groups
 from crashlens.llm.components import connected_components
 from crashlens.llm.mixing import mix, plan_mix
 from crashlens.llm.nearest import nearest_by_product
@@ -67,6 +70,27 @@ def test_rare_links_are_found_where_the_graph_has_gaps():
     assert sorted(zip(a.tolist(), b.tolist())) == [(5, 2000), (501, 2500), (777, 2999)]
 
 
+@pytest.mark.parametrize("finder", [0, 1])
+def test_links_found_from_one_side_count_for_both(monkeypatch, finder):
+    x = np.eye(8)
+    x[5] = x[1] + 0.2 * x[7]
+    shards = []
+    for ids in (range(4), range(4, 8)):
+        rows = pd.DataFrame({"id": ids, "vector": [x[i] for i in ids], "d": 8, "shard": ids[0] // 4})
+        shards.append(dict(np.load(io.BytesIO(vector_groups._index_shard(rows)["data"][0]))))
+    searches = []
+
+    def one_sided(graph, queries, least, *own):
+        searches.append(len(queries))
+        a, b = _hits(graph, queries, least, *own)
+        return (a, b) if len(searches) - 1 == finder else (a[:0], b[:0])
+
+    monkeypatch.setattr(vector_groups, "_hits", one_sided)
+    *counts, links = vector_groups._match(*shards, False, 0.9)
+    assert [dict(zip(s["ids"].tolist(), n.tolist())) for s, n in zip(shards, counts)] == [{0: 0, 1: 1, 2: 0, 3: 0}, {4: 0, 5: 1, 6: 0, 7: 0}]
+    assert links.tolist() == [[1, 5]]
+
+
 def test_nearest_neighbours(spark, vectors):
     x = vectors.astype(float)
     found = nearest_by_product(table(spark, vectors, ODD), "id % 20 = 0").collect()
