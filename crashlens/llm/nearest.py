@@ -1,11 +1,13 @@
 """Nearest neighbours by inner product, with cross-polytope hashing.
 
-Vectors are brought to unit length by one more coordinate, which keeps the order of their
-inner products with a query.  A pseudo-rotation (three times: random signs, then a fast
-Hadamard transform) turns them, and each goes to the bucket of the nearest signed axis.
+A pseudo-rotation (three times: random signs, then a fast Hadamard transform) turns the
+vectors, and each goes to the bucket of the nearest signed axis, whatever its length.
 Several tables use different signs.  A query probes, in each table, the buckets of the
 axes nearest to it, and all vectors found there are ranked by their exact products.
 
+Long vectors have large products in many directions.  Vectors are therefore counted by
+ranges of length, and those of a range that holds few are compared with every query.
+
 Buckets with many vectors are split into blocks, and queries visit each block.  Queries
 that found too few vectors, as in very small tables, visit all buckets of a table.
 """
@@ -55,9 +57,8 @@ def nearest_axes(x: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-both, count - 1, axis=1)[:, :count] if count < both.shape[1] else np.tile(np.arange(count), (len(x), 1))
 
 
-def _hashed(vectors: DataFrame, longest: dict[int, float], tables: int, probes: int | None) -> DataFrame:
-    """A row for each vector, table and bucket.  Without ``probes``, vectors are stored, not searched:
-    each gets its nearest axis only."""
+def _hashed(vectors: DataFrame, tables: int, probes: int = 1) -> DataFrame:
+    """A row for each vector, table and bucket of the ``probes`` nearest axes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,18 +66,15 @@ def _hashed(vectors: DataFrame, longest: dict[int, float], tables: int, probes:
                 for at in range(0, len(rows), 1000):
                     part = rows.iloc[at : at + 1000]
                     x = matrix(part["vector"])
-                    if probes is None:
-                        rest = np.sqrt(np.maximum(0, longest[d] ** 2 - (x * x).sum(1)))
-                        unit = np.column_stack([x, rest]) / longest[d]
-                    else:
-                        unit = np.column_stack([x, np.zeros(len(x))])
+                    # A spare coordinate gives lengths that are powers of two more and smaller buckets.
+                    x = np.column_stack([x, np.zeros(len(x))])
                     for table in range(tables):
-                        axes = nearest_axes(rotated(unit, table), probes or 1)
+                        axes = nearest_axes(rotated(x, table), probes)
                         which = np.repeat(np.arange(len(x)), axes.shape[1])
                         yield pd.DataFrame({"id": part["id"].to_numpy()[which], "d": d, "table_no": table, "axis": axes.ravel(),
                                             "vector": part["vector"].to_numpy()[which]})
 
-    return vectors.mapInPandas(run, "id long, d int, table_no int, axis int, vector array<double>")
+    return vectors.select("id", "d", "vector").mapInPandas(run, "id long, d int, table_no int, axis int, vector array<double>")
 
 
 def _best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
@@ -101,13 +99,13 @@ def _ranked_block(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarr
 
 
 def _search(buckets: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best vectors for each query among those in its buckets."""
+    """The ``k`` best vectors for each query among those in its buckets, or in all if the queries name none."""
     key = ["d", "table_no", "axis"]
     blocks = F.greatest(F.lit(1), F.ceil(F.count("*") / BLOCK_ROWS)).cast("int")
     # One row per axis and table: its size depends on the length of vectors alone.
     sizes = F.broadcast(buckets.groupBy(*key).agg(blocks.alias("blocks")))
     stored_rows = buckets.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("query", F.lit(False))
-    asking = queries.join(sizes, key).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("query", F.lit(True))
+    asking = queries.join(sizes, [c for c in key if c in queries.columns]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("query", F.lit(True))
     place = [*key, "block"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +135,7 @@ def _search(buckets: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_by_product(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20,
-                       tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+                       tables: int = TABLES, probes: int = PROBES, few: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, among all other rows.
 
     ``is_query`` is an SQL condition on ``id`` that marks the queries.  Returns query_id,
@@ -146,18 +144,23 @@ def nearest_by_product(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     non-finite components take no part, nor do rows without an id.  Vectors are compared
     with those of the same length.  Rows that share an id are never neighbours of each
     other; among them the best counts.  The result is approximate: more tables and probes
-    find more of the true neighbours.
+    find more of the true neighbours.  Vectors whose range of length (a factor of two) holds
+    no more than ``few`` are compared with every query.
     """
     usable = vectors_of(vectors, id_col, vector_col)
-    lengths = usable.groupBy("d").agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("length"))
-    longest = {r["d"]: r["length"] * (1 + 1e-12) for r in lengths.collect()}
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    # Squares may overflow or vanish; rounding keeps lengths near 1 in one range.
+    octave = F.round(F.coalesce(F.least(F.log2(length), F.lit(1100.0)), F.lit(-1100.0))).cast("int")
+    ranged = usable.withColumn("octave", octave)
+    # One row per range: doubles have about 2,000 of them.
+    rare = F.broadcast(stored(ranged.groupBy("d", "octave").count().where(F.col("count") <= few).select("d", "octave"), "rare-lengths"))
     queries = usable.where(is_query)
-    buckets = stored(_hashed(usable, longest, tables, None), "vector-buckets")
-    found = stored(_search(buckets, _hashed(queries, longest, tables, probes), k), "neighbours")
+    buckets = stored(_hashed(ranged.join(rare, ["d", "octave"], "left_anti"), tables), "vector-buckets")
+    others = stored(_hashed(ranged.join(rare, ["d", "octave"], "left_semi"), 1), "vectors-of-rare-length")
+    found = stored(_search(buckets, _hashed(queries, tables, probes), k).unionByName(_search(others, queries, k)), "neighbours")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     short = queries.join(found.groupBy("query_id").count().where(F.col("count") >= k), queries["id"] == F.col("query_id"), "left_anti")
-    every_axis = 2 * max((1 << max(1, d.bit_length()) for d in longest), default=1)
-    rest = _search(buckets.where("table_no = 0"), _hashed(short, longest, 1, every_axis), k)
+    rest = _search(buckets.where("table_no = 0"), short, k)
     # A neighbour found both ways has the same score.
     rows = found.unionByName(rest.select("query_id", "vec_id", "score")).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

@@ -108,6 +108,19 @@ def test_nearest_neighbours(spark, vectors):
     assert sorted(r["vec_id"] for r in few) == [1, 2, 3, 4]
 
 
+def test_neighbours_among_a_few_very_long_vectors(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(12_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[[7, 4001, 9003]] *= 12
+    found = nearest_by_product(table(spark, x), "id % 100 = 0").select("query_id", "vec_id").collect()
+    x = x.astype(np.float32).astype(float)
+    products = x[::100] @ x.T
+    products[np.arange(120), np.arange(0, 12_000, 100)] = -np.inf
+    best = {(100 * q, int(i)) for q, row in enumerate(products) for i in np.argsort(-row)[:20]}
+    assert len(best & {tuple(r) for r in found}) >= 0.9 * len(best)
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(5)
     clean = [f"word{i}" for i in range(200)]
