@@ -157,6 +157,6 @@ def _chunk_scores(texts: list[bytes], counts: np.ndarray, order: int, discount:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How well the rest of the corpus predicts each document: summed and mean log score of its words."""
+    """How well the rest of the corpus predicts each document: summed and mean log score of its words, each after up to two others."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return score_texts(docs).select(F.col("id").alias("doc_id"), "n_words", "log_score", F.try_divide("log_score", "n_words").alias("mean_log_score"))
+    return score_texts(docs, order=3).select(F.col("id").alias("doc_id"), "n_words", "log_score", F.try_divide("log_score", "n_words").alias("mean_log_score"))

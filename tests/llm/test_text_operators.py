@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from crashlens.llm.backoff_scores import score_texts
+from crashlens.llm.backoff_scores import language_model_scores, score_texts
 from crashlens.llm.bpe import VOCABULARY_FILE, decode, encode, read_vocabulary
 from crashlens.llm.jaccard_join import _prefix_keys, similar_text_groups
 from crashlens.llm.line_runs import remove_repeated_runs
@@ -137,3 +137,10 @@ def test_pairs_at_the_threshold_share_a_prefix():
         for shingles in rng.integers(0, 2**64, (10_000, 40), dtype=np.uint64):  # 34 of 40 are in both sets: 0.85
             missed += not set(_prefix_keys(shingles[:37])) & set(_prefix_keys(np.delete(shingles, [34, 35, 36])))
     assert missed == 0
+
+
+def test_scores_depend_on_two_words_before(spark, tmp_path):
+    texts = ["a x b"] * 3 + ["c x d"] * 3 + ["a x d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    scores = {r["doc_id"]: r["log_score"] for r in language_model_scores(spark, str(tmp_path)).collect()}
+    assert scores[0] > scores[6]
