@@ -91,18 +91,26 @@ def load_bronze(spark: SparkSession, folder: str, fmt: str = "parquet", **csv_op
 PUBLISHED_FILES = {"accidents": "caracteristiques.csv", "roads": "lieux.csv", "vehicles": "vehicules.csv", "persons": "usagers.csv"}
 
 
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line has an odd number of quotes, as one has where a quoted field goes on in the next line."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def load_published_files(spark: SparkSession, folder: str, files: Mapping[str, str] = PUBLISHED_FILES,
-                         encoding: str = "ISO-8859-1") -> dict[str, DataFrame]:
+                         encoding: str = "ISO-8859-1", multi_line: bool | None = None) -> dict[str, DataFrame]:
     """The four raw tables from published text files, whatever their names.
 
-    ``files`` names the file of each table; those left out have their usual name.  Quoted
-    fields may hold line breaks, so each file is read by one task.
+    ``files`` names the file of each table; those left out have their usual name.
+    ``multi_line`` tells whether quoted fields hold line breaks; such a file is read by one
+    task, others are split across tasks.  By default, each file is searched for them.
     """
-    files = {**PUBLISHED_FILES, **files}
-    return {
-        name: apply_renames(read_delimited(spark, f"{folder.rstrip('/')}/{files[name]}", spec, encoding=encoding, multi_line=True), spec)
-        for name, spec in RAW_TABLES.items()
-    }
+    files, loaded = {**PUBLISHED_FILES, **files}, {}
+    for name, spec in RAW_TABLES.items():
+        path = f"{folder.rstrip('/')}/{files[name]}"
+        broken = has_open_quotes(spark, path) if multi_line is None else multi_line
+        loaded[name] = apply_renames(read_delimited(spark, path, spec, encoding=encoding, multi_line=broken), spec)
+    return loaded
 
 
 def read_silver(spark: SparkSession, silver: str, name: str) -> DataFrame:
