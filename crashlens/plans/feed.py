@@ -26,10 +26,14 @@ def feed_file_sizes(feed: DataFrame) -> DataFrame:
     )
 
 
+def lag_days() -> Column:
+    """Whole days between the accident and the file's UTC arrival date."""
+    return F.datediff(utc_date("arrived_at"), F.col("date_accident"))
+
+
 def feed_lateness_profile(feed: DataFrame) -> DataFrame:
     """Rows and deaths per number of whole days between the accident and the file's UTC arrival date."""
-    lag = F.datediff(utc_date("arrived_at"), F.col("date_accident")).alias("lag_days")
-    return feed.groupBy(lag).agg(
+    return feed.groupBy(lag_days().alias("lag_days")).agg(
         count_rows().alias("n_rows"), count_where(F.col("grav") == KILLED).alias("n_killed")
     )
 

@@ -42,6 +42,8 @@ from crashlens.sources.tables import (
     row_counts,
     table_path,
 )
+from crashlens.streaming.live import replay_live
+
 
 def _raw(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, tables, name) for name in ("accidents", "roads", "vehicles", "persons")}
@@ -429,6 +431,11 @@ def person_facts_shard_export(spark: SparkSession, tables: str, n_shards: int =
     return read_shards(spark, target, PERSON_FACTS_SCHEMA)
 
 
+def live_reports_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Person facts fed file by file to two live reports, which print each snapshot; their final results."""
+    return replay_live(person_facts(spark, tables), fresh_folder(spark, "live"))
+
+
 def bronze_counts(spark: SparkSession, tables: str, fmt: str = "parquet") -> DataFrame:
     """Raw row counts of the four tables, as loaded with their declared schemas."""
     return row_counts(load_bronze(spark, tables, fmt), "table_name", "n_rows")
@@ -444,6 +451,11 @@ totals AS (SELECT atm, count(*) AS n_persons, count(*) FILTER (WHERE grav = 2) A
 SELECT *, {exact_percent_sql('n_killed', 'n_persons')} AS pct_killed FROM totals
 ORDER BY pct_killed DESC NULLS LAST, atm ASC NULLS LAST"""
 PERSON_FACTS_SHARD_EXPORT_SQL = PERSON_FACTS_SQL
+LIVE_REPORTS_SQL = f"""WITH {PERSON_FACTS_CTE},
+departments AS (SELECT nullif(dep, '') AS v, count(*) AS n, count(*) FILTER (WHERE grav = 2) AS k FROM person_facts GROUP BY ALL),
+weather AS (SELECT atm::VARCHAR AS v, count(*) AS n, count(*) FILTER (WHERE grav = 2) AS k FROM person_facts GROUP BY ALL)
+SELECT 'department' AS report, v AS group_value, n AS n_persons, k AS n_killed, NULL::DOUBLE AS pct_killed FROM departments
+UNION ALL SELECT 'weather', v, n, k, {exact_percent_sql('k', 'n')} FROM weather"""
 BRONZE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ("accidents", "roads", "vehicles", "persons")
 )

@@ -155,6 +155,7 @@ def export_shards(df: DataFrame, path: str, n_shards: int = 10) -> None:
     """Comma-separated UTF-8 text in ``n_shards`` headed files, rows spread round-robin.
 
     Dates are written as yyyy-MM-dd and NULL as an empty field; earlier output is replaced.
+    With few rows, some files hold the header alone.
     """
     (
         df.repartition(n_shards)
@@ -166,6 +167,12 @@ def export_shards(df: DataFrame, path: str, n_shards: int = 10) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    # Spark writes no file for a task without rows.
+    spark = df.sparkSession
+    missing = n_shards - len(spark.read.text(path).inputFiles())
+    if missing > 0:
+        names = spark.range(0, missing, 1, missing).select(*[F.lit(c).alias(c) for c in df.columns])
+        names.write.mode("append").option("header", False).csv(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from crashlens.functions.rates import exact_percent
 from crashlens.operators.profiles import count_rows, count_where
 from crashlens.plans.facts import KILLED
+from crashlens.sources.files import remove_own_folder
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA
 
 # Relative standard deviation of the distinct-accident estimate (HyperLogLog++).
@@ -35,6 +37,7 @@ def read_feed_stream(spark: SparkSession, landing: str, schema: StructType = PER
     return (
         spark.readStream.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", True)
@@ -90,11 +93,27 @@ DISTINCT_ACCIDENTS = RunningReport(
 )
 
 
-def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
+# Reports that run side by side print one snapshot at a time.
+_console = Lock()
+
+
+def _snapshot_writer(path: str, report: RunningReport, keep: int, console_rows: int) -> Callable[[DataFrame, int], None]:
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         # The whole result so far, as one file in a folder of its own: it appears at once or
-        # not at all, and snapshots being read stay.  A replayed epoch writes the same again.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        # not at all.  A replayed epoch writes the same again.
+        folder, spark = f"{path}/epoch={epoch_id}", batch.sparkSession
+        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        if console_rows:
+            snapshot = spark.read.schema(batch.schema).parquet(folder).orderBy(*report.order())
+            with _console:
+                print(f"{report.name}, batch {epoch_id}")
+                snapshot.show(console_rows, truncate=False)
+        written.append(folder)
+        # The last ones stay for those who are reading them.
+        while len(written) > keep:
+            remove_own_folder(spark, written.pop(0))
 
     return write
 
@@ -106,13 +125,16 @@ def start_report(
     snapshot_path: str | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
-    console_rows: int = 10,
+    console_rows: int | None = None,
+    keep_snapshots: int = 3,
 ) -> StreamingQuery:
     """Start one running report in complete mode, checkpointed at ``checkpoint``.
 
     With ``snapshot_path`` every batch adds a Parquet snapshot of the whole result, numbered
-    by its epoch; otherwise the sorted snapshot is printed to the console.  ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: every 5 seconds).
+    by its epoch, and of those that this run wrote, the last ``keep_snapshots`` stay.  The first
+    ``console_rows`` of every sorted snapshot are printed (by default 10 without a
+    ``snapshot_path``, else none).  ``trigger`` is passed to ``DataStreamWriter.trigger``
+    (default: every 5 seconds).
     """
     result = report.build(stream)
     if snapshot_path is None:
@@ -124,8 +146,8 @@ def start_report(
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
     if snapshot_path is not None:
-        return writer.foreachBatch(_snapshot_writer(snapshot_path)).start()
-    return writer.format("console").option("numRows", console_rows).option("truncate", False).start()
+        return writer.foreachBatch(_snapshot_writer(snapshot_path, report, keep_snapshots, console_rows or 0)).start()
+    return writer.format("console").option("numRows", 10 if console_rows is None else console_rows).option("truncate", False).start()
 
 
 def run_to_completion(stream: DataFrame, report: RunningReport, checkpoint: str, snapshot_path: str) -> None:
@@ -146,15 +168,16 @@ def read_snapshot(spark: SparkSession, snapshot_path: str, report: RunningReport
 def start_live_reports(spark: SparkSession, landing: str, checkpoint_root: str,
                        reports: Sequence[RunningReport] = (DEPARTMENT_TOTALS, WEATHER_SEVERITY),
                        trigger: dict | None = None, snapshot_root: str | None = None,
-                       max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                       max_files_per_trigger: int = 1, console_rows: int | None = None) -> list[StreamingQuery]:
     """Start several named running reports over one file source, each with its own checkpoint.
 
-    Snapshots are printed to the console unless ``snapshot_root`` is given.  Stop them
+    Snapshots are printed to the console, written below ``snapshot_root``, or both, as
+    :func:`start_report` does.  Stop them
     with ``query.stop()``; restarting with the same folders resumes each one.
     """
     stream = read_feed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     queries = []
     for report in reports:
         snapshot = f"{snapshot_root}/{report.name}" if snapshot_root else None
-        queries.append(start_report(stream, report, f"{checkpoint_root}/{report.name}", snapshot, trigger))
+        queries.append(start_report(stream, report, f"{checkpoint_root}/{report.name}", snapshot, trigger, console_rows=console_rows))
     return queries
