@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import audits, feed, reports
+from crashlens.plans import audits, feed, hotspots, odds, reports
 from crashlens.plans.cleaning import (
     CLEAN_ACCIDENTS_SQL,
     audit,
@@ -357,6 +357,17 @@ def hourly_accident_counts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.accident_counts(_accidents(spark, tables, "heure"), _persons(spark, tables), "heure", with_persons=False)
 
 
+def accident_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of accidents within 500 metres of each other, with their persons and deaths."""
+    return hotspots.accident_hotspots(_accidents(spark, tables, "lat", "long"), _persons(spark, tables))
+
+
+def death_odds_by_factor(spark: SparkSession, tables: str) -> DataFrame:
+    """Odds of death by weather, road category, surface, hour and weekday, each with the others held equal."""
+    outcomes = _outcomes_with_roads(spark, tables, "atm", "heure", "date_accident").withColumn("weekday", reports.weekday_of())
+    return odds.death_odds_by_factor(outcomes, ["atm", "catr", "surf", "heure", "weekday"])
+
+
 # Feed (batch) -----------------------------------------------------------------------------------
 
 def feed_file_sizes(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashlens.session import fresh_folder
 from crashlens.sources.schemas import RAW_TABLES, SILVER_TABLES, TableSpec
 
 
@@ -151,6 +152,16 @@ def write_tables(outputs: Sequence[tuple[DataFrame, str, Sequence[str]]], max_pa
         future.result()
 
 
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to the shared working folder and return the written table.
+
+    Later steps then neither repeat its work nor lose it with an executor.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def export_shards(df: DataFrame, path: str, n_shards: int = 10) -> None:
     """Comma-separated UTF-8 text in ``n_shards`` headed files, rows spread round-robin.
 
