@@ -67,9 +67,10 @@ def _neighbours(cells: DataFrame, chord: float, side: float) -> DataFrame:
     """Pairs of occupied cells that may be within reach, each once."""
     offsets = [o for o in product(range(-2, 3), repeat=3) if o > (0, 0, 0)]
     other = F.explode(F.array(*[F.struct(*[(F.col(f"cell.{a}") + d).alias(a) for a, d in zip(AXES, o, strict=True)]) for o in offsets]))
-    # Only cells that the surface of the sphere passes through can hold places.
+    # Only cells that the surface of the sphere passes through can hold places: their centres
+    # are at most half a diagonal away from it.
     height = F.sqrt(_squared([(F.col(f"b_cell.{a}") + 0.5) * side for a in AXES]))
-    near = cells.select("*", other.alias("b_cell")).where(F.abs(height - 1) <= side)
+    near = cells.select("*", other.alias("b_cell")).where(F.abs(height - 1) <= 0.8661 * side)
     near = near.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns], "b_cell")
     return _judged(near.join(_side(cells, "b"), "b_cell"), chord)
 

@@ -18,7 +18,6 @@ from crashlens.plans.cleaning import (
     audit,
     check_accidents_well_formed,
     clean_accidents as clean_accident_rows,
-    clean_all,
     clean_persons as clean_person_rows,
     clean_roads as clean_road_rows,
     clean_vehicles as clean_vehicle_rows,
@@ -113,8 +112,10 @@ def clean_vehicles(spark: SparkSession, tables: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Rows before and after cleaning, dropped rows and their share, per raw table."""
-    raw = _raw(spark, tables)
-    return audit(raw, clean_all(raw))
+    # Keys and ids alone tell how many rows are kept.
+    clean = {"accidents": _accidents(spark, tables), "persons": clean_person_rows(read_raw(spark, tables, "persons"), columns=()),
+             "roads": _roads(spark, tables), "vehicles": _vehicles(spark, tables)}
+    return audit(_raw(spark, tables), clean)
 
 
 def rejected_accidents(spark: SparkSession, tables: str) -> DataFrame:

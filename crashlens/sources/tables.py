@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from crashlens.session import fresh_folder
 from crashlens.sources.schemas import RAW_TABLES, SILVER_TABLES, TableSpec
@@ -114,10 +114,15 @@ def load_published_files(spark: SparkSession, folder: str, files: Mapping[str, s
     return loaded
 
 
+# Names the partition of empty text, which Spark would store as that of NULL.
+EMPTY_TEXT = "__EMPTY_TEXT__"
+
+
 def read_silver(spark: SparkSession, silver: str, name: str) -> DataFrame:
-    """A silver table read back with its declared schema (``dep`` stays text)."""
+    """A silver table read back with its declared schema (``dep`` stays text, an empty one too)."""
     spec = SILVER_TABLES[name]
-    return read_parquet(spark, f"{silver.rstrip('/')}/{name}", spec.schema).select(*spec.columns)
+    columns = [F.replace(c, F.lit(EMPTY_TEXT), F.lit("")).alias(c) if c in spec.partition_by else F.col(c) for c in spec.columns]
+    return read_parquet(spark, f"{silver.rstrip('/')}/{name}", spec.schema).select(*columns)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite") -> None:
@@ -126,9 +131,11 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode
     For a partitioned layout the rows are first rebalanced on the partition columns:
     each task then writes few partition directories, and adaptive execution splits a
     dominant partition value over several tasks (and merges small ones) so that no
-    task or file grows with the skew.
+    task or file grows with the skew.  Empty text in a partition column is stored as ``EMPTY_TEXT``.
     """
     partition_by = list(partition_by)
+    texts = [c for c in partition_by if df.schema[c].dataType == StringType()]
+    df = df.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in texts}) if texts else df
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     # Also where sessions overwrite single partitions by default, old ones must go.
     writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "static")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import reports
 from crashlens.plans.cleaning import CLEAN_ACCIDENTS_SQL, CLEANING_AUDIT_SQL
-from crashlens.plans.pipeline import GOLD_BUILD_SQL, GOLD_REPORTS, batch_run, gold_build, silver_build
+from crashlens.plans.pipeline import GOLD_BUILD_SQL, GOLD_REPORTS, batch_run, gold_build, silver_build, write_silver_tables
 from crashlens.sources.tables import export_shards, load_bronze, read_shards, read_silver
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA
 from crashlens.plans.facts import PERSON_FACTS_SQL, person_facts
@@ -99,3 +99,15 @@ def test_strict_silver_build_writes_nothing_on_malformed_input(spark, tmp_path):
     with pytest.raises(MalformedInputError):
         silver_build(spark, load_bronze(spark, tables("odd")), str(target), strict=True)
     assert not target.exists()
+
+
+def test_empty_and_missing_departments_stay_apart(spark, workdir):
+    # Made-up accidents: an empty department, a missing one and a named one.
+    raw = load_bronze(spark, tables("odd"))
+    few = raw["accidents"].where("Num_Acc is not null and hrmn = '08:11'").limit(1)
+    keys = F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("Num_Acc"), F.lit(d).cast("string").alias("dep")) for k, d in ((1, ""), (2, None), (3, "01"))]))
+    rows = few.drop("Num_Acc", "dep").withColumn("made", keys).select("*", "made.*").select(*raw["accidents"].columns)
+    write_silver_tables({**raw, "accidents": rows}, workdir, ["accidents"])
+    stored = read_silver(spark, workdir, "accidents")
+    assert sorted((r["Num_Acc"], r["dep"]) for r in stored.collect()) == [(1, ""), (2, None), (3, "01")]
+    assert [r["Num_Acc"] for r in stored.where("dep = ''").collect()] == [1]
