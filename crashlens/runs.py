@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import audits, feed, hotspots, odds, reports
+from crashlens.plans import alerts, audits, feed, hotspots, intervals, odds, reports
 from crashlens.plans.cleaning import (
     CLEAN_ACCIDENTS_SQL,
     audit,
@@ -369,6 +369,16 @@ def death_odds_by_factor(spark: SparkSession, tables: str) -> DataFrame:
     return odds.death_odds_by_factor(outcomes, ["atm", "catr", "surf", "heure", "weekday"])
 
 
+def fatality_rate_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Fatality rates by weather, department, hour, weekday and road category, with their range by chance."""
+    return intervals.fatality_rate_intervals(_outcomes(spark, tables, "atm", "dep", "heure", "date_accident"), _roads(spark, tables, "catr"))
+
+
+def department_death_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a department's deaths had built up well above their usual level."""
+    return alerts.department_death_alerts(_outcomes(spark, tables, "dep", "date_accident"))
+
+
 # Feed (batch) -----------------------------------------------------------------------------------
 
 def feed_file_sizes(spark: SparkSession, tables: str) -> DataFrame:
