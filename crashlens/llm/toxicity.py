@@ -1,6 +1,6 @@
 """Scoring texts for toxicity with a classifier learned from positive and unlabelled texts.
 
-Confirmed toxic texts are the positives.  All other texts are unlabelled: most are clean,
+Confirmed toxic texts are the positives.  A sample of all texts is unlabelled: most are clean,
 but nobody has to vouch for them.  The risk of calling texts clean is therefore measured
 on the unlabelled ones and corrected by the share of toxic texts that must be among them;
 where this correction would push it below zero, training holds against it
@@ -32,6 +32,7 @@ MAX_UNLABELLED = 16_000
 MAX_FEATURES = 5_000
 CLEAR_DIFFERENCE = 6.0
 FOLDS = 5
+MAX_KNOWN_WORDS = 200_000
 
 
 def word_features(word: str) -> list[str]:
@@ -53,7 +54,7 @@ class ToxicityModel:
         known: dict[str, tuple[str, ...]] = {}
 
         def score(text: str | None) -> float:
-            if len(known) > 1_000_000:
+            if len(known) > MAX_KNOWN_WORDS:
                 known.clear()
             found: set[str] = set()
             for word in set(WORD.findall((text or "").lower())):
@@ -102,19 +103,25 @@ def _sample(df: DataFrame, limit: int, seed: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**32)) < share * 2**32)
 
 
-def train(texts: DataFrame, max_positives: int = MAX_POSITIVES, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
-    """Fit on ``texts``: id, text, toxic (1 confirmed toxic, 0 confirmed clean, NULL unknown).
+def train(texts: DataFrame, marks: DataFrame | None = None, max_positives: int = MAX_POSITIVES,
+          max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
+    """Fit on ``texts`` (id, text) and ``marks`` (id, toxic: 1 confirmed toxic, 0 confirmed clean).
 
-    At most about ``max_positives`` and ``max_unlabelled`` texts are read for fitting.  The
-    prior is the share of toxic texts among those with a label; the labels of clean ones
-    serve for nothing else.  Without any toxic text the model scores everything near 0.
+    Without ``marks``, ``texts`` has the column toxic itself, NULL where unknown.  At most about
+    ``max_positives`` toxic texts are read for fitting, and about ``max_unlabelled`` of all texts, toxic ones
+    among them as often as in the whole.  The prior is the share of toxic texts among those with a
+    label; the labels of clean ones serve for nothing else.  Texts without an id are not learned from.
+    Without any toxic text the model scores everything near 0.
     """
-    n_toxic, n_labelled = texts.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    marks = (texts if marks is None else marks).groupBy("id").agg(F.max("toxic").alias("toxic"))
+    # Ids are sampled first, so only the texts needed leave the table.
+    known = stored(texts.select("id").where("id is not null").join(marks, "id", "left"), "toxicity-labels")
+    n_toxic, n_labelled = known.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     if not n_toxic:
         return ToxicityModel({}, -10.0)
-    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    sample = stored(_sample(texts.where(toxic), max_positives, 1).unionByName(_sample(texts.where(~toxic), max_unlabelled, 2))
-                    .select("id", "text", toxic.alias("positive")), "toxicity-sample")
+    positives = _sample(known.where("toxic = 1"), max_positives, 1).select("id", F.lit(True).alias("positive"))
+    chosen = positives.unionByName(_sample(known, max_unlabelled, 2).select("id", F.lit(False).alias("positive"))).distinct()
+    sample = stored(texts.select("id", "text").join(F.broadcast(chosen), "id"), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {True: Counter(), False: Counter()}
@@ -173,8 +180,7 @@ def held_out(doc_id: Column) -> Column:
 def train_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model learned from documents outside the test fold, with or without a label."""
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(~held_out(F.col("doc_id")))
-    marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
-    return train(texts.join(marks, "id", "left"))
+    return train(texts, labels.select(F.col("doc_id").alias("id"), "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

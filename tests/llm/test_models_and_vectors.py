@@ -12,7 +12,7 @@ from crashlens.llm.components import connected_components
 from crashlens.llm.mixing import mix, plan_mix
 from crashlens.llm.nearest import nearest_by_product
 from crashlens.llm.small_world import SmallWorld
-from crashlens.llm.toxicity import score, train
+from crashlens.llm.toxicity import fit_non_negative, score, train
 from crashlens.llm.vector_groups import _hits, similar_vector_groups
 
 VECTORS = "vec_id long, embedding array<float>, score string"
@@ -154,3 +154,24 @@ def test_mix_reaches_targets(spark):
     mixed = mix(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r["shards"]) for r in plan)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_fit_lowers_the_non_negative_risk():
+    rng = np.random.default_rng(4)
+    # Feature 0 marks toxic texts, feature 1 occurs anywhere; a fifth of the unlabelled texts are toxic.
+    toxic = np.concatenate([np.ones(200, bool), rng.random(1000) < 0.2])
+    positive = np.arange(1200) < 200
+    present = np.column_stack([np.where(toxic, rng.random(1200) < 0.9, rng.random(1200) < 0.05), rng.random(1200) < 0.5])
+    rows, columns = np.nonzero(present)
+
+    def risk(w):
+        p = 1 / (1 + np.exp(-(present @ w[:2] + w[2])))
+        return 0.2 * (1 - p[positive]).mean() + max(0, p[~positive].mean() - 0.2 * p[positive].mean())
+
+    weights, bias = fit_non_negative(rows, columns, positive, 2, 0.2)
+    fitted = np.append(weights, bias)
+    # The steps are limited and large weights are held back, so the lowest risk of all is nearly reached.
+    lowest = min(risk(np.array([x, y, z])) for x in range(0, 21, 2) for y in range(-4, 5, 2) for z in range(-16, 3, 2))
+    assert risk(np.zeros(3)) == pytest.approx(0.5) and risk(fitted) < lowest + 0.01
+    called = present @ weights + bias > 0
+    assert called[toxic].mean() > 0.8 and called[~toxic].mean() < 0.1
