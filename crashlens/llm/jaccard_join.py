@@ -12,7 +12,9 @@ verified exactly.
 
 Texts with equal sets are one node from the start.  In a group of many similar texts,
 each is compared with the leaders of its buckets first.  Only nodes that are still in
-different components are then compared pair by pair: for components no other pair matters.
+different components are then compared with each other: for components no other pair matters.
+Large buckets are cut into blocks for that, and tasks compare parities block by block, so that
+only pairs that pass the filters become rows.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ ORDERS = 3
 GROUPS = 20
 PARITY_BITS = 4096
 LEADER_ROUNDS = 3
+# Buckets of up to so many nodes are joined with themselves; larger ones are compared in blocks.
+SMALL_BUCKET = 16
+BLOCK_NODES = 1024
 # Factors with a simple ratio would put the same shingles first under many orders.
 FACTORS = np.random.default_rng(11).integers(0, 2**64, (GROUPS, ORDERS), dtype=np.uint64) | np.uint64(1)
 
@@ -103,6 +108,39 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _close_in_blocks(placed: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of nodes in different components that share a large bucket and pass the filters.
+
+    ``sizes`` has the number of ``nodes`` of each of these buckets.
+    """
+    blocks = F.ceil(F.col("nodes") / BLOCK_NODES)
+    block = F.pmod(F.xxhash64("node", F.lit(7)), blocks)
+    rows = placed.join(sizes, "key").join(sets.select("node", "n", "parities"), "node").select(
+        "key", "node", "component", "n", "parities", blocks.alias("blocks"), block.alias("block"))
+    # Each node goes to one task per block that it is compared with, its own among them.
+    meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rows = rows.select("*", meets.alias("other")).select(
+        "key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "node", "component", "n", "parities")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        # Sorted by size, nodes of fitting sizes follow one another.
+        rows = rows.sort_values(["n", "node"])
+        node, component, n, block = (rows[c].to_numpy() for c in ("node", "component", "n", "block"))
+        parities = np.frombuffer(b"".join(rows["parities"]), np.uint64).reshape(len(rows), -1)
+        one_block, found = rows["x"].iloc[0] == rows["y"].iloc[0], []
+        ends = np.searchsorted(n, 100 * n // percent, "right")
+        for i, end in enumerate(ends.tolist()):
+            later = np.arange(i + 1, end)
+            later = later[(component[later] != component[i]) & (one_block | (block[later] != block[i]))]
+            if len(later):
+                differ = np.bitwise_count(parities[later] ^ parities[i]).sum(axis=1, dtype=np.int64)
+                close = node[later[differ * (100 + percent) <= (n[later] + n[i]) * (100 - percent)]]
+                found.append(np.column_stack([np.minimum(close, node[i]), np.maximum(close, node[i])]))
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+
+    return rows.groupBy("key", "x", "y").applyInPandas(compare, "a long, b long")
+
+
 def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts connected by a Jaccard similarity of at least ``percent`` percent.
 
@@ -120,7 +158,7 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     entries = stored(entries.join(shared, "key"), "prefix-buckets")
 
-    wanted = signed.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
+    wanted = nodes.join(entries.select("node").distinct(), "node", "left_semi")
     wanted = broadcast_if_small(stored(wanted.select("id").distinct(), "candidate-ids"), 16)
     sets = _candidate_sets(texts, wanted, words).join(entries.select("node").distinct(), "node", "left_semi")
     sets = stored(sets.dropDuplicates(["node"]), "candidate-sets")
@@ -142,8 +180,12 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 pairs = pairs.join(groups.select(F.col("node").alias("b"), F.col("component").alias("other")), "b", "left").where(
                     F.col("component") != F.coalesce("other", "b"))
         else:
+            sizes = placed.groupBy("key").agg(F.count("*").alias("nodes")).where(F.col("nodes") > SMALL_BUCKET)
+            sizes = broadcast_if_small(stored(sizes, "large-buckets"), 16)
+            large = _close_in_blocks(placed.select("key", "node", "component"), sizes, sets, percent)
+            placed = placed.join(sizes, "key", "left_anti")
             other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = placed.withColumnRenamed("node", "a").join(other, "key").where("component < other")
+            pairs = placed.withColumnRenamed("node", "a").join(other, "key").where("component < other").select("a", "b").unionByName(large)
         pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = stored(_linked(pairs, sets, percent), "text-links")
         links = new if links is None else links.unionByName(new)

@@ -57,6 +57,30 @@ def test_similar_groups(spark, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("block_nodes", [60, 1024])
+def test_groups_among_many_half_similar_texts(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr("crashlens.llm.jaccard_join.BLOCK_NODES", block_nodes)
+    rng, base = random.Random(9), prose(7, 150)
+    texts = []
+    for i in range(500):
+        # Some differ from the common text in one place, most in several, so that few pairs reach the threshold.
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 4, 5, 6, 7])):
+            words[at] = f"new{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    group, n_links = list(range(500)), 0
+    for a, b in itertools.combinations(range(500), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            n_links += 1
+            if group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 100 < n_links < 20_000 and len(set(group)) > 100
+    found = similar_text_groups(spark.createDataFrame(rows(texts), SCHEMA), words=4, percent=85).collect()
+    assert {r["id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_repeated_line_runs(spark, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
