@@ -13,8 +13,8 @@ verified exactly.
 Texts with equal sets are one node from the start.  In a group of many similar texts,
 each is compared with the leaders of its buckets first.  Only nodes that are still in
 different components are then compared with each other: for components no other pair matters.
-Large buckets are cut into blocks for that, and tasks compare parities block by block, so that
-only pairs that pass the filters become rows.
+Large buckets are cut into blocks for that, and tasks compare and verify block by block, so that
+only links which join two components become rows.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ PARITY_BITS = 4096
 LEADER_ROUNDS = 3
 # Buckets of up to so many nodes are joined with themselves; larger ones are compared in blocks.
 SMALL_BUCKET = 16
-BLOCK_NODES = 1024
+BLOCK_NODES, BLOCK_SHINGLES = 1024, 1_000_000
 # Factors with a simple ratio would put the same shingles first under many orders.
 FACTORS = np.random.default_rng(11).integers(0, 2**64, (GROUPS, ORDERS), dtype=np.uint64) | np.uint64(1)
 
@@ -96,9 +96,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             hit = []
             for x, y in zip(batch["sa"], batch["sb"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                hit.append(100 * both >= percent * (len(x) + len(y) - both))
+                hit.append(_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent))
             yield batch.loc[hit, ["a", "b"]]
 
     return (
@@ -108,39 +106,45 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _close_in_blocks(placed: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs a, b of nodes in different components that share a large bucket and pass the filters.
+def _links_in_blocks(placed: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs a, b that join the components of nodes which share a large bucket.
 
-    ``sizes`` has the number of ``nodes`` of each of these buckets.
+    ``sizes`` has the number of ``blocks`` of each of these buckets.
     """
-    blocks = F.ceil(F.col("nodes") / BLOCK_NODES)
-    block = F.pmod(F.xxhash64("node", F.lit(7)), blocks)
-    rows = placed.join(sizes, "key").join(sets.select("node", "n", "parities"), "node").select(
-        "key", "node", "component", "n", "parities", blocks.alias("blocks"), block.alias("block"))
+    block = F.pmod(F.xxhash64("node", F.lit(7)), "blocks")
     # Each node goes to one task per block that it is compared with, its own among them.
     meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = rows.select("*", meets.alias("other")).select(
-        "key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "node", "component", "n", "parities")
+    rows = placed.join(sizes, "key").select("key", "node", "component", block.alias("block"), meets.alias("other"))
+    rows = rows.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "node", "component").join(sets, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         # Sorted by size, nodes of fitting sizes follow one another.
         rows = rows.sort_values(["n", "node"])
         node, component, n, block = (rows[c].to_numpy() for c in ("node", "component", "n", "block"))
+        component, shingles = component.copy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         parities = np.frombuffer(b"".join(rows["parities"]), np.uint64).reshape(len(rows), -1)
         one_block, found = rows["x"].iloc[0] == rows["y"].iloc[0], []
-        ends = np.searchsorted(n, 100 * n // percent, "right")
-        for i, end in enumerate(ends.tolist()):
+        for i, end in enumerate(np.searchsorted(n, 100 * n // percent, "right").tolist()):
             later = np.arange(i + 1, end)
             later = later[(component[later] != component[i]) & (one_block | (block[later] != block[i]))]
             if len(later):
                 differ = np.bitwise_count(parities[later] ^ parities[i]).sum(axis=1, dtype=np.int64)
-                close = node[later[differ * (100 + percent) <= (n[later] + n[i]) * (100 - percent)]]
-                found.append(np.column_stack([np.minimum(close, node[i]), np.maximum(close, node[i])]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
+                for j in later[differ * (100 + percent) <= (n[later] + n[i]) * (100 - percent)].tolist():
+                    if component[j] != component[i] and _similar(shingles[i], shingles[j], percent):
+                        component[component == component[j]] = component[i]
+                        found.append((node[i], node[j]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("key", "x", "y").applyInPandas(compare, "a long, b long")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets, each sorted and without repeats, have the wanted similarity."""
+    together = np.sort(np.concatenate([x, y]), kind="stable")
+    both = int(np.count_nonzero(together[1:] == together[:-1]))
+    return 100 * both >= percent * (len(together) - both)
+
+
 def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts connected by a Jaccard similarity of at least ``percent`` percent.
 
@@ -180,9 +184,11 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 pairs = pairs.join(groups.select(F.col("node").alias("b"), F.col("component").alias("other")), "b", "left").where(
                     F.col("component") != F.coalesce("other", "b"))
         else:
-            sizes = placed.groupBy("key").agg(F.count("*").alias("nodes")).where(F.col("nodes") > SMALL_BUCKET)
+            blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).cast("long")
+            sizes = placed.join(sets.select("node", "n"), "node").groupBy("key").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
+            sizes = sizes.where(F.col("nodes") > SMALL_BUCKET).select("key", "blocks")
             sizes = broadcast_if_small(stored(sizes, "large-buckets"), 16)
-            large = _close_in_blocks(placed.select("key", "node", "component"), sizes, sets, percent)
+            large = _links_in_blocks(placed.select("key", "node", "component"), sizes, sets, percent)
             placed = placed.join(sizes, "key", "left_anti")
             other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
             pairs = placed.withColumnRenamed("node", "a").join(other, "key").where("component < other").select("a", "b").unionByName(large)
