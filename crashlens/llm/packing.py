@@ -51,7 +51,7 @@ class WordEncoder:
         self.numbers: dict[str | None, int] = {None: 0}
         self.ids, self.lengths = [np.zeros(1, "<u4")], [1]
 
-    def _known(self, words: list[str]) -> np.ndarray:
+    def known(self, words: list[str]) -> np.ndarray:
         """The number of each distinct word, encoding new ones."""
         if len(self.numbers) > MAX_CACHED_WORDS:
             self._forget()
@@ -65,12 +65,16 @@ class WordEncoder:
         self.ids = [np.concatenate(self.ids)]
         return np.array([self.numbers[w] for w in words], np.int64)
 
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words of all texts one after another, and where each text's words end."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        numbers = self.known(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        return numbers, np.cumsum(pc.list_value_length(split).to_numpy())
+
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, ``end_id`` behind each, and where each text starts (and the last ends)."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.flatten().dictionary_encode()
-        numbers = self._known(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        numbers, ends = self.cut(texts.fill_null(""))
         numbers = np.insert(numbers, ends, 0)
         lengths = np.array(self.lengths, np.int64)
         starts_of_words, n_ids = np.cumsum(lengths) - lengths, lengths[numbers]
@@ -92,7 +96,7 @@ def _encoder(vocabulary: str) -> WordEncoder:
     return _encoders[key]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``SLICE_BYTES`` together; a longer text is alone."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
     first = 0
@@ -116,7 +120,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, id_
         encoder, task = _encoder(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for first, end in _slices(batch.column(1)):
+            for first, end in text_slices(batch.column(1)):
                 part = batch.slice(first, end - first)
                 ids, places = encoder(part.column(1), end_id)
                 n_pieces = -(-np.diff(places) // capacity)

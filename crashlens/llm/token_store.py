@@ -20,19 +20,24 @@ unknown keys are recognised, and the shard and record where the key's rows start
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from crashlens.llm.bpe import SLICE, ChunkedEncoder, read_vocabulary
+from crashlens.llm.bpe import OTHER_SPACES, SLICE, WORD_START, read_vocabulary
+from crashlens.llm.packing import WordEncoder, text_slices
 from crashlens.llm.tables import read_table, stored
 from crashlens.session import fresh_folder
 
@@ -40,6 +45,8 @@ FORMAT = b"IDSHARD1"
 HEADER_BYTES = 16
 KEYS_PER_BUCKET = 4096
 LEVELS = 40
+# Records between two wanted ones that are read along rather than skipped.
+MAX_SKIPPED = 16
 
 
 @dataclass(frozen=True)
@@ -52,25 +59,60 @@ class TokenStore:
     n_buckets: int
 
 
-_encoders: dict[int, ChunkedEncoder] = {}
+class ByteLevelEncoder(WordEncoder):
+    """Encodes with a byte-level vocabulary of the tokenizers library, each distinct chunk once.
 
+    A token never spans the place before a blank that a visible character follows, nor
+    that before a single line feed, so texts are cut there.  Arrow functions cut and number
+    the chunks of texts whose white space is single blanks and line feeds; others are cut one by one.
+    """
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        marks = "|".join(map(re.escape, special))
+        self.special = re.compile(f"({marks})" if marks else r"(?!)")
+        self.unusual = "|".join([f"[{OTHER_SPACES}]", r"[ \n][ \n]", *map(re.escape, special)])
 
-def library_encoder(vocabulary: str) -> ChunkedEncoder:
-    """Encodes with the tokenizers library; one per worker process."""
+    def _chunks(self, text: str) -> list[str]:
+        found = []
+        for part in self.special.split(text):
+            first, *others = WORD_START.split(part)
+            found.append(first)
+            found += [" " + c for c in others]
+        return found
+
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unusual = pc.match_substring_regex(texts, self.unusual)
+        split = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(unusual)), "\n", " \n"), " ")
+        flat, sizes = split.flatten(), pc.list_value_length(split).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        words = flat.dictionary_encode()
+        contents = [w if w[:1] == "\n" else " " + w for w in words.dictionary.to_pylist()]
+        # Only the first chunk of a text has no blank before it.
+        firsts = flat.take(pa.array(starts)).to_pylist()
+        others = [self._chunks(t) for t in texts.filter(unusual).to_pylist()]
+        known = self.known([*contents, *firsts, *(c for chunks in others for c in chunks)])
+        numbers = known[: len(contents)][words.indices.to_numpy()]
+        numbers[starts] = known[len(contents) : len(contents) + len(firsts)]
+        if others:
+            other = unusual.to_numpy(zero_copy_only=False)
+            numbers = np.concatenate([numbers, known[len(contents) + len(firsts) :]])
+            sizes = np.concatenate([sizes, [len(chunks) for chunks in others]]).astype(np.int64)
+            text = np.concatenate([np.flatnonzero(~other), np.flatnonzero(other)])
+            numbers = numbers[np.argsort(np.repeat(text, sizes), kind="stable")]
+            sizes = sizes[np.argsort(text)]
+        return numbers, np.cumsum(sizes)
+
+
+_encoders: dict[int, ByteLevelEncoder] = {}
+
+
+def _encoder(vocabulary: str) -> ByteLevelEncoder:
+    """One per worker process."""
     key = hash(vocabulary)
     if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-
-        def encode(texts: list[str]) -> Iterator[bytes]:
-            for at in range(0, len(texts), 10_000):
-                for found in tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
-                    yield np.array(found.ids, "<u4").tobytes()
-
-        _encoders[key] = ChunkedEncoder(encode, special)
+        _encoders[key] = ByteLevelEncoder(vocabulary)
     return _encoders[key]
 
 
@@ -131,13 +173,12 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, key_col: str = "
     spark = docs.sparkSession
     folder = fresh_folder(spark, "token-shards")
     width = 2 if max(i for i in _id_range(vocabulary, end_id)) < 2**16 else 4
-    end = np.array(end_id, "<u4").tobytes()
     rows = docs.select(F.col(f"`{key_col}`").cast("long").alias("key"), F.col(f"`{text_col}`").cast("string").alias("text"))
     ordered = rows.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"))
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard, name = library_encoder(vocabulary), TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
-        batches = (b for b in batches if len(b))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, shard, name = _encoder(vocabulary), TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.ids"
+        batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:
             return
@@ -146,23 +187,23 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, key_col: str = "
         keys, lengths = [], []
         with system.open_output_stream(f"{base}/{name}") as out:
             out.write(FORMAT + np.array([width, 0], "<u4").tobytes())
-            for batch in _chain(first, batches):
-                keys.append(batch["key"].astype("Int64"))
-                for at in range(0, len(batch), SLICE):
-                    ids = [b + end for b in encoder(batch["text"].iloc[at : at + SLICE])]
-                    lengths += [len(b) // 4 for b in ids]
-                    out.write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}").tobytes())
-            starts = np.concatenate([[0], np.cumsum(lengths)]).astype("<u8")
-            out.write(starts.tobytes() + np.array(len(lengths), "<u8").tobytes())
-        key = pd.concat(keys, ignore_index=True)
+            for batch in chain([first], batches):
+                keys.append(batch.column(0))
+                for low, high in text_slices(batch.column(1)):
+                    ids, places = encoder(batch.column(1).slice(low, high - low), end_id)
+                    lengths.append(np.diff(places))
+                    out.write(ids.astype(f"<u{width}").tobytes())
+            starts = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype("<u8")
+            out.write(starts.tobytes() + np.array(len(starts) - 1, "<u8").tobytes())
+        key = pa.chunked_array(keys).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
         fresh = (key.fillna(0).diff().fillna(1) != 0) | (key.isna() != key.isna().shift(fill_value=not key.isna().iloc[0]))
         at = np.flatnonzero(fresh.to_numpy())
-        yield pd.DataFrame({
-            "key": key.iloc[at].to_numpy(), "shard": shard, "file": name, "record": at,
-            "copies": np.diff(np.append(at, len(key))), "n_records": len(key), "n_ids": int(starts[-1]),
+        yield pa.RecordBatch.from_pydict({
+            "key": pa.array(key.iloc[at], pa.int64()), "shard": pa.array(np.full(len(at), shard), pa.int32()), "file": [name] * len(at), "record": at,
+            "copies": np.diff(np.append(at, len(key))), "n_records": np.full(len(at), len(key)), "n_ids": np.full(len(at), int(starts[-1])),
         })
 
-    runs = stored(ordered.mapInPandas(
+    runs = stored(ordered.mapInArrow(
         write, "key long, shard int, file string, record long, copies long, n_records long, n_ids long"), "token-runs")
     shards = runs.select("shard", "file", "n_records", "n_ids").distinct()
     n_buckets = max(1, runs.count() // KEYS_PER_BUCKET)
@@ -173,11 +214,6 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, key_col: str = "
     return TokenStore(folder, shards, index, n_buckets)
 
 
-def _chain(first: pd.DataFrame, rest: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield first
-    yield from rest
-
-
 def _id_range(vocabulary: str, end_id: int) -> Iterator[int]:
     import json
 
@@ -261,23 +297,26 @@ def read_tokens(store: TokenStore, keys: DataFrame, key_col: str = "doc_id") ->
         for batch in batches:
             for name, rows in batch.groupby("file"):
                 with system.open_input_file(f"{base}/{name}") as f:
-                    width = np.frombuffer(f.read_at(HEADER_BYTES, 0)[8:12], "<u4")[0]
+                    width = int(np.frombuffer(f.read_at(HEADER_BYTES, 0)[8:12], "<u4")[0])
                     n = int(np.frombuffer(f.read_at(8, f.size() - 8), "<u8")[0])
-                    starts = np.frombuffer(f.read_at(8 * (n + 1), f.size() - 8 * (n + 2)), "<u8").astype(np.int64)
+                    table = f.size() - 8 * (n + 2)
                     rows = rows.loc[rows.index.repeat(rows["copies"])]
                     record = rows["record"].to_numpy() + rows.groupby(level=0).cumcount().to_numpy()
                     order = np.argsort(record, kind="stable")
                     rows, record = rows.iloc[order], record[order]
-                    for at in range(0, len(rows), SLICE):
-                        some = record[at : at + SLICE]
-                        low, high = int(starts[some[0]]), int(starts[some[-1] + 1])
-                        ids = np.frombuffer(f.read_at(int((high - low) * width), int(HEADER_BYTES + low * width)), f"<u{width}").astype("<u4")
-                        yield pd.DataFrame({
-                            "key": rows["key"].iloc[at : at + SLICE].to_numpy(),
-                            "start": rows["before"].iloc[at : at + SLICE].to_numpy() + starts[some],
-                            "n_tokens": starts[some + 1] - starts[some],
-                            "token_ids": [ids[starts[r] - low : starts[r + 1] - low].tobytes() for r in some],
-                        })
+                    # Records near each other are read at once; one alone takes two offsets and its ids.
+                    for some in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(record) > MAX_SKIPPED) + 1):
+                        for at in range(some[0], some[-1] + 1, SLICE):
+                            end = min(at + SLICE, some[-1] + 1)
+                            place = record[at:end] - record[at]
+                            starts = np.frombuffer(f.read_at(int(8 * (place[-1] + 2)), int(table + 8 * record[at])), "<u8").astype(np.int64)
+                            low, high = int(starts[0]), int(starts[-1])
+                            ids = np.frombuffer(f.read_at((high - low) * width, HEADER_BYTES + low * width), f"<u{width}").astype("<u4")
+                            yield pd.DataFrame({
+                                "key": rows["key"].iloc[at:end].to_numpy(), "start": rows["before"].iloc[at:end].to_numpy() + starts[place],
+                                "n_tokens": starts[place + 1] - starts[place],
+                                "token_ids": [ids[starts[r] - low : starts[r + 1] - low].tobytes() for r in place],
+                            })
 
     return places.repartition("file").mapInPandas(read, "key long, start long, n_tokens long, token_ids binary")
 

@@ -5,17 +5,19 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from crashlens.llm.backoff_scores import language_model_scores, score_texts
 from crashlens.llm.bpe import VOCABULARY_FILE, decode, encode, read_vocabulary
 from crashlens.llm.jaccard_join import _prefix_keys, similar_text_groups
 from crashlens.llm.line_runs import remove_repeated_runs
 from crashlens.llm.repeated_bytes import remove_repeated_bytes
-from crashlens.llm.token_store import read_tokens, write_tokens
+from crashlens.llm.token_store import keyed_token_files, read_tokens, write_tokens
 
 SCHEMA = "doc_id long, text string, component long, size string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -110,8 +112,6 @@ def test_repeated_bytes(spark, texts):
 
 
 def test_encoding_equals_the_library(spark, texts):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     vocabulary = read_vocabulary()
     found = decode(encode(spark.createDataFrame(rows(texts), SCHEMA), vocabulary), vocabulary).collect()
@@ -122,8 +122,6 @@ def test_encoding_equals_the_library(spark, texts):
 
 
 def test_token_files_by_key(spark, texts):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = spark.createDataFrame([*rows(texts), (3, "again three", 1, None), (None, "no key", 1, None)], SCHEMA)
     store = write_tokens(docs, read_vocabulary(), end_id=0)
@@ -168,3 +166,27 @@ def test_scores_depend_on_two_words_before(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     scores = {r["doc_id"]: r["log_score"] for r in language_model_scores(spark, str(tmp_path)).collect()}
     assert scores[0] > scores[6]
+
+
+def test_registered_token_files_agree_with_the_tokenizers_library(spark, tmp_path):
+    texts = ["a plain text\nof two lines", "two  blanks,\ttab and\u00a0more ", None, "", "end <|endoftext|> mark", "\n\nlines \n", "it's"]
+    docs = spark.createDataFrame([(10 * i, t) for i, t in enumerate(texts * 3)], "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in keyed_token_files(spark, str(tmp_path)).collect()}
+    tokenizer, start = Tokenizer.from_str(read_vocabulary()), 0
+    for i, text in enumerate(texts * 3):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        row = found.pop(10 * i)
+        assert (row["start"], row["n_tokens"]) == (start, len(ids))
+        assert row["ids_crc32"] == zlib.crc32(b"".join(n.to_bytes(4, "little") for n in ids))
+        start += len(ids)
+    assert not found
+
+
+def test_keys_far_apart_are_read_without_the_records_between(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('number ', id) as text").coalesce(1)
+    store = write_tokens(docs, read_vocabulary(), end_id=0)
+    tokenizer = Tokenizer.from_str(read_vocabulary())
+    found = {r["key"]: r["token_ids"] for r in read_tokens(store, docs.where("doc_id in (3, 4, 200, 499)")).collect()}
+    assert {k: np.frombuffer(b, "<u4").tolist() for k, b in found.items()} == {
+        k: [*tokenizer.encode(f"number {k}").ids, 0] for k in (3, 4, 200, 499)}
