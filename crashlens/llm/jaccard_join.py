@@ -61,7 +61,7 @@ def _parities(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(texts: DataFrame, words: int) -> DataFrame:
-    """Per text: id, n (size of its set), node (hash of the set, NULL if empty) and keys."""
+    """Per text: id, copy, n (size of its set), node (hash of the set, NULL if empty) and keys."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
@@ -71,9 +71,9 @@ def _signatures(texts: DataFrame, words: int) -> DataFrame:
                     node = int((mixed(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).view(np.int64)) if len(s) else None
                     rows.append((len(s), node, _prefix_keys(s) if len(s) else []))
                 n, node, keys = zip(*rows) if rows else ((), (), ())
-                yield pd.DataFrame({"id": batch["id"].to_numpy(), "n": n, "node": pd.array(node, dtype="Int64"), "keys": pd.Series(keys, dtype=object)})
+                yield pd.DataFrame({"id": batch["id"], "copy": batch["copy"], "n": n, "node": pd.array(node, dtype="Int64"), "keys": pd.Series(keys, dtype=object)})
 
-    return texts.mapInPandas(run, "id long, n long, node long, keys array<long>")
+    return texts.mapInPandas(run, "id long, copy long, n long, node long, keys array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,16 +148,17 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts connected by a Jaccard similarity of at least ``percent`` percent.
 
-    Returns per input row: id, n_shingles, component_id (smallest id in its group, itself
-    included) and first (whether the row is the one to keep of its group: of rows that
-    share the smallest id, all are marked).  Texts that are NULL or without words have no
+    Returns per input row: id, copy (``xxhash64`` of its text), n_shingles, component_id
+    (smallest id in its group, itself included) and first (whether the row is the one to
+    keep of its group: one with the smallest id; rows that agree in id and text are marked alike).  Texts that are NULL or without words have no
     shingles and link with nothing.  Rows that share an id are compared by their texts
     like any others; a row with a NULL id takes part, and is left as its own group if it
     has no partner with an id.  Other columns are ignored.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    signed = stored(_signatures(texts, words), "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
+    signed = stored(_signatures(texts.withColumn("copy", F.xxhash64("text")), words), "signatures")
+    copy_to_keep = F.coalesce(F.min_by("copy", "id"), F.min("copy"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), copy_to_keep.alias("copy"))
     entries = signed.where("node is not null").select("node", F.explode("keys").alias("key")).distinct()
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     entries = stored(entries.join(shared, "key"), "prefix-buckets")
@@ -198,11 +199,12 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         groups = stored(connected_components(links), "text-groups")
 
     smallest = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    of_group = smallest.groupBy("component").agg(F.min("id").alias("component_id"))
-    of_node = stored(smallest.join(of_group, "component").select("node", "component_id"), "text-components")
+    of_group = smallest.groupBy("component").agg(F.min("id").alias("component_id"), copy_to_keep.alias("kept"))
+    of_node = stored(smallest.join(of_group, "component").select("node", "component_id", "kept"), "text-components")
     component: Column = F.coalesce("component_id", "id")
+    first = component.eqNullSafe(F.col("id")) & (F.coalesce("kept", "copy") == F.col("copy"))
     return signed.join(of_node, "node", "left").select(
-        "id", F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("first"))
+        "id", "copy", F.col("n").alias("n_shingles"), component.alias("component_id"), first.alias("first"))
 
 
 def _candidate_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:

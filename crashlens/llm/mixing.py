@@ -28,6 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCKS_PER_SOURCE = 256
+# Orders in which blocks are tried for the last part of a target; the nearest outcome is taken.
+FILL_ORDERS = 64
 SHARD_LEVELS = 4
 BROADCAST_ROWS = 200_000
 
@@ -125,8 +127,19 @@ def shard_quotas(takes: DataFrame, levels: int = SHARD_LEVELS, seed: int = 0) ->
     return nodes.select("shard", F.inline("counts")).select("key", "shard", F.col("n").alias("quota"))
 
 
+def _nearest_fill(blocks: Column, room: Column, seed: int) -> Column:
+    """Names of blocks that together hold nearly ``room`` words: the best of fills in several random orders."""
+
+    def fill(order: Column) -> Column:
+        turns = F.transform(blocks, lambda b: F.struct(
+            F.xxhash64(F.lit(seed), order, b["turn"]).alias("turn"), b["words"].alias("words"), b["block"].alias("block")))
+        return _fill(F.sort_array(turns), room)
+
+    return F.array_min(F.transform(F.sequence(F.lit(1), F.lit(FILL_ORDERS)), fill))["chosen"]
+
+
 def _fill(blocks: Column, room: Column) -> Column:
-    """Names of blocks that together hold nearly ``room`` words: each in turn if it still fits."""
+    """Blocks taken in turn while they fit, and the smallest other one if that comes nearer: words off, names."""
     none = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<int>").alias("chosen"), F.lit(None).cast("struct<words:bigint,block:int>").alias("left"))
 
     def add(s: Column, b: Column) -> Column:
@@ -137,8 +150,12 @@ def _fill(blocks: Column, room: Column) -> Column:
             F.when(fits, F.concat(s["chosen"], F.array(b["block"]))).otherwise(s["chosen"]).alias("chosen"),
             F.when(fits, s["left"]).otherwise(smallest).alias("left"))
 
-    return F.aggregate(blocks, none, add, lambda s: F.when(
-        room - s["sum"] > s["left"]["words"] / 2, F.concat(s["chosen"], F.array(s["left"]["block"]))).otherwise(s["chosen"]))
+    def nearer(s: Column) -> Column:
+        over = s["sum"] + s["left"]["words"] - room
+        more = F.struct(over.alias("off"), F.concat(s["chosen"], F.array(s["left"]["block"])).alias("chosen"))
+        return F.when(over < room - s["sum"], more).otherwise(F.struct((room - s["sum"]).alias("off"), s["chosen"].alias("chosen")))
+
+    return F.aggregate(blocks, none, add, nearer)
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -165,7 +182,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     plan = (
         blocks.groupBy("key").agg(F.sort_array(F.collect_list(turns)).alias("blocks"))
         .join(targets.select("key", "source_size", "target", rounds.alias("rounds")), "key")
-        .withColumn("more", F.when(F.col("rounds") < MAX_REPEATS, _fill(F.col("blocks"), F.col("target") - F.col("rounds") * F.col("source_size")))
+        .withColumn("more", F.when(F.col("rounds") < MAX_REPEATS, _nearest_fill(
+            F.col("blocks"), F.col("target") - F.col("rounds") * F.col("source_size"), seed + 5))
                     .otherwise(F.array().cast("array<int>")))
         .withColumn("takes", F.col("rounds") * F.size("blocks") + F.size("more"))
     )

@@ -156,6 +156,24 @@ def test_mix_reaches_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_mix_comes_near_targets_with_few_documents(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, "w " * rng.randint(200, 600), "abcdefgh"[i % 8]) for i in range(80)], "doc_id long, text string, source string")
+    plan = plan_mix(docs).selectExpr("doc.source", "size", "source_size", "target", "size * size(shards) as taken").toPandas()
+    sources = plan.groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
+    # The share of a source without a limit is its weight's; what limited sources leave is shared again.
+    weights, limits = np.resize([5.0, 2.0, 1.0], 8), 3.0 * sources["source_size"].to_numpy()
+    expected, free = np.zeros(8), np.ones(8, bool)
+    while True:
+        expected[free] = weights[free] * (sources["source_size"].sum() - limits[~free].sum()) / weights[free].sum()
+        over = free & (expected > limits)
+        if not over.any():
+            break
+        expected[over], free = limits[over], free & ~over
+    assert sources["target"].to_numpy() == pytest.approx(expected)
+    assert sources["taken"].to_numpy() == pytest.approx(expected, rel=0.02)
+
+
 def test_fit_lowers_the_non_negative_risk():
     rng = np.random.default_rng(4)
     # Feature 0 marks toxic texts, feature 1 occurs anywhere; a fifth of the unlabelled texts are toxic.
