@@ -19,31 +19,48 @@ from crashlens.llm.toxicity import score, train_on_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the classifier does not call toxic."""
+    """Documents that the classifier does not call toxic.
+
+    NULL and empty texts stay.  Rows that share an id are judged by their own texts.
+    """
     model = train_on_documents(docs, read_table(spark, tables, "labels"))
     return score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without runs of lines that earlier ones have; those left without text go."""
+    """Documents without runs of lines that earlier ones have; those left without text go.
+
+    Texts that were NULL or empty before stay.
+    """
     cut = remove_repeated_runs(docs).where("n_removed = 0 or doc.text != ''").select("doc.*")
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar ones."""
-    groups = similar_text_groups(docs, words=5, percent=80)
-    others = stored(groups.where(~F.col("first")).select(F.col("id").alias("doc_id")).distinct(), "similar-documents")
-    return docs.join(broadcast_if_small(others, 16), "doc_id", "left_anti").select(*docs.columns)
+    """One document, with the smallest id, of each group of similar ones.
+
+    Rows are told apart by id and text, so one of several that share an id can go alone; of rows
+    that agree in both, one stays.  Texts without words are similar to nothing, and all stay.
+    """
+    groups = stored(similar_text_groups(docs, words=5, percent=80), "similar-documents")
+    row = [F.col("id").alias("_id"), F.col("copy").alias("_copy")]
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
+    others = stored(groups.where(~F.col("first")).select(*row).distinct(), "similar-to-others")
+    repeated = stored(groups.where("first and n_shingles > 0").groupBy(*row).count().where("count > 1").drop("count"), "repeated-rows")
+    single = docs.join(broadcast_if_small(others.unionByName(repeated), 16), same, "left_anti")
+    return single.unionByName(docs.join(broadcast_if_small(repeated, 16), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in the proportions of the source weights; a document may come several times."""
+    """Documents in the proportions of the source weights; a document may come several times.
+
+    Documents without a source form a source of their own.  NULL and empty texts count no words.
+    """
     return mix(docs)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with their token ids in place of the text."""
+    """Documents with their token ids in place of the text; NULL and empty texts have none."""
     return encode(docs, read_vocabulary()).drop("text", "n_chars").withColumn("n_tokens", F.floor(F.length("token_ids") / 4))
 
 
