@@ -17,12 +17,21 @@ from crashlens.llm.mixing import mix
 from crashlens.llm.tables import broadcast_if_small, read_table, stored
 from crashlens.llm.toxicity import score, train_on_documents
 
+# Python workers hold a batch of texts several times over, and keep that memory for a while.
+TEXT_BATCH_BYTES = 2_000_000
+
+
+def _send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Bound what Spark sends to a Python worker at once, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH_BYTES))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the classifier does not call toxic.
 
     NULL and empty texts stay.  Rows that share an id are judged by their own texts.
     """
+    _send_texts_in_small_batches(spark)
     model = train_on_documents(docs, read_table(spark, tables, "labels"))
     return score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
@@ -42,6 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     Rows are told apart by id and text, so one of several that share an id can go alone; of rows
     that agree in both, one stays.  Texts without words are similar to nothing, and all stay.
     """
+    _send_texts_in_small_batches(spark)
     groups = stored(similar_text_groups(docs, words=5, percent=80), "similar-documents")
     row = [F.col("id").alias("_id"), F.col("copy").alias("_copy")]
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
@@ -61,6 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with their token ids in place of the text; NULL and empty texts have none."""
+    _send_texts_in_small_batches(spark)
     return encode(docs, read_vocabulary()).drop("text", "n_chars").withColumn("n_tokens", F.floor(F.length("token_ids") / 4))
 
 
