@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import alerts, audits, feed, hotspots, intervals, odds, reports
+from crashlens.plans import alerts, audits, feed, hotspots, intervals, odds, reports, risk
 from crashlens.plans.cleaning import (
     CLEAN_ACCIDENTS_SQL,
     audit,
     check_accidents_well_formed,
+    clean_all,
     clean_accidents as clean_accident_rows,
     clean_persons as clean_person_rows,
     clean_roads as clean_road_rows,
@@ -369,6 +370,11 @@ def death_odds_by_factor(spark: SparkSession, tables: str) -> DataFrame:
     return odds.death_odds_by_factor(outcomes, ["atm", "catr", "surf", "heure", "weekday"])
 
 
+def serious_accident_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted risk of each accident that someone was killed or badly hurt, and whether it was so."""
+    return risk.serious_accident_risk(clean_all(_raw(spark, tables)), fresh_folder(spark, "risk-model"))
+
+
 def fatality_rate_intervals(spark: SparkSession, tables: str) -> DataFrame:
     """Fatality rates by weather, department, hour, weekday and road category, with their range by chance."""
     return intervals.fatality_rate_intervals(_outcomes(spark, tables, "atm", "dep", "heure", "date_accident"), _roads(spark, tables, "catr"))

@@ -10,6 +10,11 @@ def _located(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, target = _located(spark, path)
+    return system.exists(target)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _located(spark, path)
     system.mkdirs(target)
