@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from crashlens.functions.rates import exact_percent
 from crashlens.operators.profiles import count_rows, count_where
 from crashlens.plans.facts import KILLED
+from crashlens.session import listing_in_few_tasks
 from crashlens.sources.files import remove_own_folder
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA
 
@@ -152,8 +153,9 @@ def start_report(
 
 def run_to_completion(stream: DataFrame, report: RunningReport, checkpoint: str, snapshot_path: str) -> None:
     """Process every file available now (resuming from the checkpoint), then stop."""
-    query = start_report(stream, report, checkpoint, snapshot_path, trigger={"availableNow": True})
-    query.awaitTermination()
+    with listing_in_few_tasks(stream.sparkSession):
+        query = start_report(stream, report, checkpoint, snapshot_path, trigger={"availableNow": True})
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -17,6 +17,7 @@ from crashlens.streaming import (
     start_live_reports,
     weather_severity,
 )
+from crashlens.streaming import feed as feed_module
 from tests.conftest import tables
 from tests.oracle import rows_of
 
@@ -94,3 +95,20 @@ def test_live_reports_run_side_by_side(spark, feed, tmp_path):
     assert sorted(q.name for q in queries) == ["department_totals", "weather_severity"]
     got = read_snapshot(spark, str(tmp_path / "snap" / "weather_severity"), WEATHER_SEVERITY)
     assert sorted(rows_of(got)) == sorted(rows_of(weather_severity(feed)))
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(150).select(
+        F.col("id").alias("Num_Acc"), F.lit("13").alias("dep"), F.lit(1).alias("atm"), F.lit("2022-07-14").alias("date_accident"),
+        F.lit(8).alias("heure"), F.lit(2).alias("grav"))
+    rows.repartitionByRange(150, "Num_Acc").write.option("header", True).csv(f"{tmp_path}/landing")
+    started, start = [], feed_module.start_report
+    monkeypatch.setattr(feed_module, "start_report", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    stream = read_feed_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=1000)
+    run_to_completion(stream, DEPARTMENT_TOTALS, f"{tmp_path}/checkpoint", f"{tmp_path}/snapshot")
+    assert [tuple(r) for r in read_snapshot(spark, f"{tmp_path}/snapshot", DEPARTMENT_TOTALS).collect()] == [("13", 150, 150)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
