@@ -29,7 +29,8 @@ from crashlens.llm.small_world import SmallWorld, build
 from crashlens.llm.tables import read_table, stored
 from crashlens.llm.vectors import matrix, usable, vectors_of
 
-SHARD_ROWS = 65_536
+# Bounds the memory of a task, which holds one shard or two.
+SHARD_ROWS = 16_384
 BALL_COSINE = 0.985
 BEAM = 32
 AUDITED_QUERIES = 64
@@ -54,9 +55,10 @@ def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
     cosine = np.clip((unit[order] * unit[centres][ball[order]]).sum(1), -1, 1)
     radius = np.arccos(np.minimum.reduceat(cosine, np.concatenate([[0], ends[:-1]])))
     radius[np.diff(ends, prepend=0) == 1] = 0
-    links = {f"links{i}": k for i, k in enumerate(graph.links)}
-    data = _packed(unit=unit[order], ids=rows["id"].to_numpy()[order], centres=unit[centres], centre_ids=rows["id"].to_numpy()[centres],
-                   ends=ends, radius=radius, top=np.array(graph.top), **links)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    links = {f"links{i}": k.astype(np.int32) for i, k in enumerate(graph.links)}
+    data = _packed(unit=unit[order], ids=rows["id"].to_numpy()[order], centre=place[centres], ends=ends, radius=radius, top=np.array(graph.top), **links)
     return pd.DataFrame({"d": rows["d"].iloc[:1].to_numpy(), "shard": rows["shard"].iloc[:1].to_numpy(), "data": [data]})
 
 
@@ -96,7 +98,7 @@ def _hits(graph: SmallWorld, queries: np.ndarray, least: np.ndarray, own: bool =
 
 def _near_balls(a: dict, b: dict, own: bool, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """Balls of ``a`` and of ``b`` that may link, found by looking up those of ``a`` in the graph of ``b``."""
-    graph = SmallWorld(b["centres"].astype(np.float32), [b[f"links{i}"] for i in range(len(b) - 7)], int(b["top"]))
+    graph = SmallWorld(b["centres"].astype(np.float32), [b[f"links{i}"] for i in range(sum(k.startswith("links") for k in b))], int(b["top"]))
     reach = np.cos(np.minimum(np.pi, limit + a["radius"] + b["radius"].max())) - 1e-5
     return _hits(graph, a["centres"].astype(np.float32), reach.astype(np.float32), own)
 
@@ -107,6 +109,7 @@ def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarra
     A search may find a pair from one side only, so both sides search, and what either finds counts for both.
     Within a shard, all links are counted for ``a``."""
     limit = np.arccos(least_cosine)
+    a, b = (shard | {"centres": shard["unit"][shard["centre"]]} for shard in (a, b))
     x, y = _near_balls(a, b, same, limit)
     if same:
         every = np.arange(len(a["ends"]))
@@ -135,7 +138,7 @@ def _match(a: dict, b: dict, same: bool, least_cosine: float) -> tuple[np.ndarra
             if not once[i]:
                 of_b[theirs] += near.sum(0)
             linked[i] |= near.any()
-    links = np.column_stack([a["centre_ids"][x[linked]], b["centre_ids"][y[linked]]])
+    links = np.column_stack([a["ids"][a["centre"][x[linked]]], b["ids"][b["centre"][y[linked]]]])
     return (of_a + of_b - 1, np.zeros_like(of_b), links) if same else (of_a, of_b, links)
 
 
@@ -153,22 +156,28 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
     n_shards = max(1, -(-points.count() // shard_rows))
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
     shards = stored(points.withColumn("shard", shard).groupBy("d", "shard").applyInPandas(_index_shard, "d int, shard int, data binary"), "vector-shards")
-    # Each two shards meet once.
-    asking = shards.select("d", "shard", F.explode(F.sequence(F.lit(0), "shard")).alias("other"), "data")
-    asked = shards.select("d", F.col("shard").alias("other"), F.explode(F.sequence("shard", F.lit(n_shards - 1))).alias("shard"), F.col("data").alias("other_data"))
+    # Each two shards meet once, as two rows of a group: a row that held both would take twice the memory.
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+    meeting = shards.select("d", "shard", other.alias("other"), "data").select(
+        "d", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"), "data")
 
     def run(pair: pd.DataFrame) -> pd.DataFrame:
-        row = pair.iloc[0]
-        a, b = (dict(np.load(io.BytesIO(row[c]))) for c in ("data", "other_data"))
-        same = row["shard"] == row["other"]
+        same = pair["low"].iloc[0] == pair["high"].iloc[0]
+        if len(pair) == 1 and not same:  # The other shard has no vectors.
+            return pd.DataFrame({"id": [], "n_links": [], "to": []}, dtype="int64")
+        a = dict(np.load(io.BytesIO(pair["data"].iloc[0])))
+        b = a if same else dict(np.load(io.BytesIO(pair["data"].iloc[1])))
         of_a, of_b, links = _match(a, b, same, least_cosine)
-        sides = [(a, of_a)] if same else [(a, of_a), (b, of_b)]
-        centres = [np.repeat(side["centre_ids"], np.diff(side["ends"], prepend=0)) for side, _ in sides]
-        return pd.DataFrame({"id": np.concatenate([*(side["ids"] for side, _ in sides), links[:, 0]]),
-                             "n_links": np.concatenate([*(n for _, n in sides), np.zeros(len(links), np.int64)]),
-                             "to": np.concatenate([*centres, links[:, 1]])})
-
-    found = stored(asking.join(asked, ["d", "shard", "other"]).groupBy("d", "shard", "other").applyInPandas(run, "id long, n_links long, to long"), "vector-links")
+        if same:  # Once, every vector is tied to the centre of its ball.
+            ids, n_links, to = a["ids"], of_a, np.repeat(a["ids"][a["centre"]], np.diff(a["ends"], prepend=0))
+        else:
+            ids, n_links = np.concatenate([a["ids"], b["ids"]]), np.concatenate([of_a, of_b])
+            ids, n_links = ids[n_links > 0], n_links[n_links > 0]
+            to = ids
+        return pd.DataFrame({"id": np.concatenate([ids, links[:, 0]]), "n_links": np.concatenate([n_links, np.zeros(len(links), np.int64)]),
+                             "to": np.concatenate([to, links[:, 1]])})
+
+    found = stored(meeting.groupBy("d", "low", "high").applyInPandas(run, "id long, n_links long, to long"), "vector-links")
     groups = connected_components(found.where("id != to").select("id", "to"))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("found_links"))
     own = F.col("_id")

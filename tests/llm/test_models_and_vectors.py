@@ -193,3 +193,10 @@ def test_fit_lowers_the_non_negative_risk():
     assert risk(np.zeros(3)) == pytest.approx(0.5) and risk(fitted) < lowest + 0.01
     called = present @ weights + bias > 0
     assert called[toxic].mean() > 0.8 and called[~toxic].mean() < 0.1
+
+
+def test_shards_of_vectors_stay_small():
+    x = np.random.default_rng(1).normal(size=(6000, 64))
+    rows = pd.DataFrame({"id": np.arange(len(x)), "vector": list(x), "d": 64, "shard": 0})
+    assert len(vector_groups._index_shard(rows)["data"][0]) < 1.5 * x.nbytes
+    assert vector_groups.SHARD_ROWS <= 20_000
