@@ -10,12 +10,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,11 +53,23 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within this block, Spark lists many files or folders in two tasks per core, by default in one task for each."""
-    before = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+def _at_most(spark: SparkSession, setting: str, most: int) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), most)))
     try:
         yield
     finally:
-        spark.conf.set(LISTING_TASKS, before)
+        spark.conf.set(setting, before)
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark lists many files or folders in two tasks per core, by default in one task for each."""
+    return _at_most(spark, LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """A new stream started within this block keeps its state in one part per core at most.
+
+    Each part costs every batch several files, however few groups it holds.
+    """
+    return _at_most(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)

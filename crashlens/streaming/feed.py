@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from crashlens.functions.rates import exact_percent
 from crashlens.operators.profiles import count_rows, count_where
 from crashlens.plans.facts import KILLED
-from crashlens.session import listing_in_few_tasks
+from crashlens.session import listing_in_few_tasks, small_state
 from crashlens.sources.files import remove_own_folder
 from crashlens.sources.schemas import PERSON_FACTS_SCHEMA
 
@@ -35,7 +35,7 @@ DISTINCT_RSD = 0.01
 def read_feed_stream(spark: SparkSession, landing: str, schema: StructType = PERSON_FACTS_SCHEMA,
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Stream of headed comma-separated files under ``landing`` (searched recursively), declared schema."""
-    return (
+    reader = (
         spark.readStream.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -43,8 +43,10 @@ def read_feed_stream(spark: SparkSession, landing: str, schema: StructType = PER
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
-        .csv(landing)
     )
+    # The folder is listed already here.
+    with listing_in_few_tasks(spark):
+        return reader.csv(landing)
 
 
 def department_totals(facts: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def _snapshot_writer(path: str, report: RunningReport, keep: int, console_rows:
         # The whole result so far, as one file in a folder of its own: it appears at once or
         # not at all.  A replayed epoch writes the same again.
         folder, spark = f"{path}/epoch={epoch_id}", batch.sparkSession
-        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        # A shuffle before the single file lets all tasks share the work of updating the state.
+        batch.repartition(1).write.mode("overwrite").parquet(folder)
         if console_rows:
             snapshot = spark.read.schema(batch.schema).parquet(folder).orderBy(*report.order())
             with _console:
@@ -147,8 +150,12 @@ def start_report(
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
     if snapshot_path is not None:
-        return writer.foreachBatch(_snapshot_writer(snapshot_path, report, keep_snapshots, console_rows or 0)).start()
-    return writer.format("console").option("numRows", 10 if console_rows is None else console_rows).option("truncate", False).start()
+        writer = writer.foreachBatch(_snapshot_writer(snapshot_path, report, keep_snapshots, console_rows or 0))
+    else:
+        writer = writer.format("console").option("numRows", 10 if console_rows is None else console_rows).option("truncate", False)
+    # The result fits one file, so it has few groups.
+    with small_state(stream.sparkSession):
+        return writer.start()
 
 
 def run_to_completion(stream: DataFrame, report: RunningReport, checkpoint: str, snapshot_path: str) -> None:

@@ -112,3 +112,28 @@ def test_many_files_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
     stages = [s for job in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(job).stageIds]
     assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+
+
+def test_a_small_result_has_few_state_files(spark, feed, tmp_path):
+    deliver(feed, f"{tmp_path}/landing", file_names(feed)[:5])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        run_to_completion(read_feed_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=5), DEPARTMENT_TOTALS,
+                          f"{tmp_path}/checkpoint", f"{tmp_path}/snapshot")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_folder_is_listed_in_few_tasks_before_a_stream_starts(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"landing/{i}").mkdir(parents=True)
+        (tmp_path / f"landing/{i}/a.csv").write_text("Num_Acc,dep,atm,date_accident,heure,grav\n")
+    spark.sparkContext.setJobGroup("first-listing", "")
+    read_feed_stream(spark, f"{tmp_path}/landing")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("first-listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages) < 100
