@@ -27,6 +27,8 @@ from crashlens.sources.tables import kept
 EARTH_RADIUS_M = 6_371_000.0
 # A cell is cut into 2^3 parts along each axis per step, at most 2^18 in all.
 STEP_BITS, STEPS = 3, 6
+# Neighbours are looked for in blocks of 2^3 cells along each axis.
+BLOCK_BITS = 3
 # Two cells with at most this product of their numbers of places are compared place by place.
 DIRECT_COMPARISONS = 1024
 AXES = ("x", "y", "z")
@@ -63,21 +65,26 @@ def _judged(pairs: DataFrame, chord: float) -> DataFrame:
         "a_node", "b_node", "a_cell", "b_cell", "a_n", "b_n", (_squared(spans) <= chord * chord).alias("sure"))
 
 
-def _neighbours(cells: DataFrame, chord: float, side: float) -> DataFrame:
-    """Pairs of occupied cells that may be within reach, each once."""
-    offsets = [o for o in product(range(-2, 3), repeat=3) if o > (0, 0, 0)]
-    other = F.explode(F.array(*[F.struct(*[(F.col(f"cell.{a}") + d).alias(a) for a, d in zip(AXES, o, strict=True)]) for o in offsets]))
-    # Only cells that the surface of the sphere passes through can hold places: their centres
-    # are at most half a diagonal away from it.
-    height = F.sqrt(_squared([(F.col(f"b_cell.{a}") + 0.5) * side for a in AXES]))
-    near = cells.select("*", other.alias("b_cell")).where(F.abs(height - 1) <= 0.8661 * side)
-    near = near.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns], "b_cell")
-    return _judged(near.join(_side(cells, "b"), "b_cell"), chord)
+def _block(*offsets: int) -> Column:
+    """The block of the cell that lies so many cells away from ``cell``."""
+    return F.struct(*[F.shiftright(F.col(f"cell.{a}") + d, BLOCK_BITS).alias(a) for a, d in zip(AXES, offsets, strict=True)])
 
 
-def _linked_cells(cells: DataFrame, places: DataFrame, chord: float, side: float) -> DataFrame:
+def _blocks_around() -> Column:
+    """The blocks of all cells up to two away from ``cell`` along each axis: eight at most, and mostly fewer."""
+    return F.array_distinct(F.array(*[_block(*corner) for corner in product((-2, 2), repeat=3)]))
+
+
+def _neighbours(cells: DataFrame, chord: float) -> DataFrame:
+    """Pairs of occupied cells that may be within reach, each once; such cells are at most two apart along each axis."""
+    a = _side(cells.withColumn("block", F.explode(_blocks_around())), "a").withColumnRenamed("a_block", "block")
+    b = _side(cells.withColumn("block", _block(0, 0, 0)), "b").withColumnRenamed("b_block", "block")
+    return _judged(a.join(b, "block").where("a_cell < b_cell"), chord)
+
+
+def _linked_cells(cells: DataFrame, places: DataFrame, chord: float) -> DataFrame:
     """Nodes of cells with at least one pair of places within reach: a_node, b_node."""
-    pairs, links = kept(_neighbours(cells, chord, side), "cell-pairs"), None
+    pairs, links = kept(_neighbours(cells, chord), "cell-pairs"), None
     for step in range(STEPS + 1):
         found = pairs.where("sure").select("a_node", "b_node")
         open_pairs = pairs.where("not sure").join(found.distinct(), ["a_node", "b_node"], "left_anti")
@@ -116,6 +123,6 @@ def groups_within_reach(places: DataFrame, id_col: str, lat_col: str, long_col:
     points = kept(points.select("*", *[F.floor(F.col(a) / smallest).alias(f"f{a}") for a in AXES]), "places")
     distinct = points.drop("id").distinct()
     cells = kept(points.groupBy(_cell(0).alias("cell")).agg(F.min("id").alias("node"), *_bounds()), "cells")
-    components = connected_components(_linked_cells(cells, distinct, chord, side))
+    components = connected_components(_linked_cells(cells, distinct, chord))
     grouped = cells.join(components, "node", "left").where("component is not null or n > 1").select("cell", F.coalesce("component", "node").alias("group_id"))
     return points.select(F.col("id").alias(id_col), _cell(0).alias("cell")).join(grouped, "cell").select(id_col, "group_id")

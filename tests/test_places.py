@@ -2,10 +2,12 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import places
 from crashlens.operators.components import connected_components
 from crashlens.operators.places import DIRECT_COMPARISONS, groups_within_reach
 from crashlens.plans.cleaning import clean_accidents, clean_persons
@@ -122,3 +124,13 @@ def test_accident_hotspots(spark, folder):
     found = [tuple(r) for r in accident_hotspots(accidents, persons).collect()]
     assert sorted(found) == sorted((g, *places[g], *counts) for g, counts in expected.items())
     assert found
+
+
+def test_a_cell_is_compared_in_few_blocks_that_hold_all_its_neighbours(spark):
+    axes = {"x": F.col("id") % 17, "y": F.floor(F.col("id") / 17) % 17, "z": F.floor(F.col("id") / 289)}
+    cells = spark.range(17**3).select(F.struct(*[(value - 8).alias(axis) for axis, value in axes.items()]).alias("cell"))
+    rows = cells.select("cell", places._blocks_around().alias("blocks")).collect()
+    assert sum(len(r.blocks) for r in rows) <= 5 * len(rows)
+    for cell, blocks in rows[::97]:
+        near = {tuple((c + d) >> places.BLOCK_BITS for c, d in zip(cell, offset)) for offset in product(range(-2, 3), repeat=3)}
+        assert near == {tuple(b) for b in blocks}
