@@ -2,6 +2,7 @@
 
 from crashlens.operators.cleaning import (
     cleaning_audit,
+    apart,
     beyond_distinct,
     beyond_first,
     first_per_key,
@@ -26,6 +27,7 @@ __all__ = [
     "count_rows",
     "count_where",
     "cumulative_percent",
+    "apart",
     "beyond_distinct",
     "beyond_first",
     "duplicate_summary",

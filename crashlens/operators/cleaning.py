@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.rates import exact_percent
+from crashlens.sources.tables import kept
+
+# Up to so many repeated values are sent to all tasks.
+MOST_REPEATED = 2_000_000
 
 
 def require(df: DataFrame, *columns: str) -> DataFrame:
@@ -65,6 +69,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
     return best.select(*[out[c].alias(c) for c in df.columns])
 
 
+def apart(df: DataFrame, by: Column) -> tuple[DataFrame, DataFrame]:
+    """Two parts of ``df``: rows whose value of ``by`` no other row has, and all others.
+
+    To find them, only the values are shuffled, and then neither part is.  Where few rows are repeated, work on
+    the second part alone moves far less data than work on the whole table.  ``by`` is never NULL.
+    With more than ``MOST_REPEATED`` repeated values, all rows are in the second part.
+    """
+    marked = df.withColumn("_by", by)
+    counts = marked.groupBy("_by").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = kept(counts.where("_rows > 1").select("_by"), "repeated-values")
+    if repeated.count() > MOST_REPEATED:
+        return df.where(F.lit(False)), df
+    single, others = (marked.join(F.broadcast(repeated), "_by", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return single, others
+
+
 def _repeated(versions: DataFrame, times: Column, columns: Sequence[str]) -> DataFrame:
     """Each row as many times as ``times`` says."""
     copies = F.explode(F.sequence(F.lit(1), times))

@@ -16,7 +16,7 @@ rejects the whole input when any hour, date or coordinate is malformed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from crashlens.functions.parsing import (
     leading_integer_is_malformed,
 )
 from crashlens.operators.cleaning import (
+    apart,
     beyond_distinct,
     beyond_first,
     cleaning_audit,
@@ -85,7 +86,20 @@ def check_accidents_well_formed(raw: DataFrame) -> None:
         raise MalformedInputError(f"malformed accident row: {bad[0].asDict()}")
 
 
-def clean_accidents(raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+def _copy_of(df: DataFrame) -> Column:
+    """The same for rows that are equal in all columns, and hardly ever for others."""
+    return F.xxhash64(*df.columns)
+
+
+def _merged(df: DataFrame, by: Column, merge: Callable[[DataFrame], DataFrame], few_repeats: bool) -> DataFrame:
+    """``merge`` of the rows that share their value of ``by``; it leaves others as they are."""
+    if not few_repeats:
+        return merge(df)
+    single, others = apart(df, by)
+    return single.unionByName(merge(others))
+
+
+def clean_accidents(raw: DataFrame, strict: bool = False, columns: Sequence[str] | None = None, few_repeats: bool = False) -> DataFrame:
     """Cleaned accidents: one row per ``Num_Acc`` with ``heure`` and ``date_accident`` derived.
 
     With ``columns``, only the key and these are returned, and raw columns that come after
@@ -95,6 +109,8 @@ def clean_accidents(raw: DataFrame, strict: bool = False, columns: Sequence[str]
     With ``strict=True`` the plan carries a guard that makes any job reading it fail on
     the first malformed raw value; call :func:`check_accidents_well_formed` first to fail
     before a write starts.
+
+    ``few_repeats`` first searches for repeated keys, at once, so that only their rows are shuffled.
     """
     df = _with_accident_key(raw)
     if strict:
@@ -114,7 +130,10 @@ def clean_accidents(raw: DataFrame, strict: bool = False, columns: Sequence[str]
     else:
         columns = [c for c in columns if c != KEY]
         order = _order_through(ACCIDENT_ORDER, [r for c in columns for r in DERIVED_FROM.get(c, [c])])
-    kept = first_per_key(df.select(KEY, *order), [KEY], order) if order else df.select(KEY).distinct()
+    if order:
+        kept = _merged(df.select(KEY, *order), F.col(KEY), lambda rows: first_per_key(rows, [KEY], order), few_repeats)
+    else:
+        kept = df.select(KEY).distinct()
     return kept.select(KEY, *[derived.get(c, F.col(c)).alias(c) for c in columns])
 
 
@@ -123,45 +142,47 @@ def _order_through(order: Sequence[str], needed: Sequence[str]) -> list[str]:
     return list(order[: max((order.index(c) + 1 for c in needed), default=0)])
 
 
-def clean_persons(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_persons(raw: DataFrame, columns: Sequence[str] | None = None, few_repeats: bool = False) -> DataFrame:
     """Persons with a key and a recorded outcome, exact duplicate rows kept once.
 
     With ``columns``, only the key, the person's id and these are read and returned: rows
-    with the same id are copies of one person.
+    with the same id are copies of one person.  ``few_repeats`` searches for copies as in :func:`clean_accidents`.
     """
     df = require(raw, KEY).where(one_of(F.col("grav"), VALID_OUTCOMES))
-    return (df if columns is None else df.select(*dict.fromkeys([KEY, "id_usager", *columns]))).distinct()
+    df = df if columns is None else df.select(*dict.fromkeys([KEY, "id_usager", *columns]))
+    return _merged(df, _copy_of(df), DataFrame.distinct, few_repeats)
 
 
-def clean_roads(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_roads(raw: DataFrame, columns: Sequence[str] | None = None, few_repeats: bool = False) -> DataFrame:
     """One road row per accident key: the first by the other columns in schema order.
 
-    ``columns`` limits what is read and returned, as for :func:`clean_accidents`.
+    ``columns`` limits what is read and returned, and ``few_repeats`` what is shuffled, as for :func:`clean_accidents`.
     """
     df = require(raw, KEY)
     if columns is None:
-        return first_per_key(df, [KEY], ROAD_ORDER)
+        return _merged(df, F.col(KEY), lambda rows: first_per_key(rows, [KEY], ROAD_ORDER), few_repeats)
     order = _order_through(ROAD_ORDER, columns)
     return (first_per_key(df.select(KEY, *order), [KEY], order) if order else df.select(KEY).distinct()).select(KEY, *columns)
 
 
-def clean_vehicles(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_vehicles(raw: DataFrame, columns: Sequence[str] | None = None, few_repeats: bool = False) -> DataFrame:
     """Vehicles with a key, exact duplicate rows kept once.
 
     With ``columns``, only the key, the vehicle's id and these are read and returned: rows
-    with the same id are copies of one vehicle.
+    with the same id are copies of one vehicle.  ``few_repeats`` searches for copies as in :func:`clean_accidents`.
     """
     df = require(raw, KEY)
-    return (df if columns is None else df.select(*dict.fromkeys([KEY, "id_vehicule", *columns]))).distinct()
+    df = df if columns is None else df.select(*dict.fromkeys([KEY, "id_vehicule", *columns]))
+    return _merged(df, _copy_of(df), DataFrame.distinct, few_repeats)
 
 
-def clean_all(raw: dict[str, DataFrame], strict: bool = False) -> dict[str, DataFrame]:
+def clean_all(raw: dict[str, DataFrame], strict: bool = False, few_repeats: bool = False) -> dict[str, DataFrame]:
     """The four cleaned tables by name."""
     return {
-        "accidents": clean_accidents(raw["accidents"], strict=strict),
-        "persons": clean_persons(raw["persons"]),
-        "roads": clean_roads(raw["roads"]),
-        "vehicles": clean_vehicles(raw["vehicles"]),
+        "accidents": clean_accidents(raw["accidents"], strict=strict, few_repeats=few_repeats),
+        "persons": clean_persons(raw["persons"], few_repeats=few_repeats),
+        "roads": clean_roads(raw["roads"], few_repeats=few_repeats),
+        "vehicles": clean_vehicles(raw["vehicles"], few_repeats=few_repeats),
     }
 
 
@@ -170,11 +191,12 @@ def audit(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
     return cleaning_audit({name: (raw[name], clean[name]) for name in ("accidents", "persons", "roads", "vehicles")})
 
 
-def rejected_accidents(raw: DataFrame) -> DataFrame:
+def rejected_accidents(raw: DataFrame, few_repeats: bool = False) -> DataFrame:
     """Raw accident rows that cleaning does not keep, with the first rule that removed each.
 
     Reasons: ``hour_out_of_range``, ``null_key``, ``duplicate_key``.  Raw rows equal
     cleaned rows plus the rows here; extra exact copies of a kept row appear once each.
+    ``few_repeats`` searches for repeated keys first, as in :func:`clean_accidents`.
     """
     df = _with_raw_accident_key(raw).select(*ACCIDENTS.columns)
     hour = leading_integer("hrmn")
@@ -183,19 +205,24 @@ def rejected_accidents(raw: DataFrame) -> DataFrame:
         .when(F.col(RAW_ACCIDENT_KEY).isNull(), F.lit("null_key"))
     )
     flagged = df.withColumn("reason", reason)
-    extra = beyond_first(flagged.where(F.col("reason").isNull()).drop("reason"), [RAW_ACCIDENT_KEY], ACCIDENT_ORDER)
+    valid = flagged.where(F.col("reason").isNull()).drop("reason")
+    extra = beyond_first(apart(valid, F.col(RAW_ACCIDENT_KEY))[1] if few_repeats else valid, [RAW_ACCIDENT_KEY], ACCIDENT_ORDER)
     return flagged.where(F.col("reason").isNotNull()).unionByName(extra.withColumn("reason", F.lit("duplicate_key")))
 
 
-def rejected_persons(raw: DataFrame) -> DataFrame:
-    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``."""
+def rejected_persons(raw: DataFrame, few_repeats: bool = False) -> DataFrame:
+    """Raw person rows that cleaning does not keep: ``null_key``, ``invalid_grav`` or ``duplicate_row``.
+
+    ``few_repeats`` searches for copies first, as in :func:`clean_accidents`.
+    """
     df = raw.select(*PERSONS.columns)
     reason = (
         F.when(F.col(KEY).isNull(), F.lit("null_key"))
         .when(~one_of(F.col("grav"), VALID_OUTCOMES), F.lit("invalid_grav"))
     )
     flagged = df.withColumn("reason", reason)
-    extra = beyond_distinct(flagged.where(F.col("reason").isNull()).drop("reason"))
+    valid = flagged.where(F.col("reason").isNull()).drop("reason")
+    extra = beyond_distinct(apart(valid, _copy_of(valid))[1] if few_repeats else valid)
     return flagged.where(F.col("reason").isNotNull()).unionByName(extra.withColumn("reason", F.lit("duplicate_row")))
 
 

@@ -45,10 +45,10 @@ def silver_build(spark: SparkSession, raw: dict[str, DataFrame], silver: str, st
     """
     if strict:
         check_accidents_well_formed(raw["accidents"])
-    clean = clean_all(raw, strict=strict)
+    clean = clean_all(raw, strict=strict, few_repeats=True)
     outputs = [(clean[name], f"{silver}/{name}", spec.partition_by) for name, spec in SILVER_TABLES.items()]
-    outputs.append((rejected_accidents(raw["accidents"]), f"{silver}/rejected_accidents", ()))
-    outputs.append((rejected_persons(raw["persons"]), f"{silver}/rejected_persons", ()))
+    outputs.append((rejected_accidents(raw["accidents"], few_repeats=True), f"{silver}/rejected_accidents", ()))
+    outputs.append((rejected_persons(raw["persons"], few_repeats=True), f"{silver}/rejected_persons", ()))
     write_tables(outputs)
     stored = {name: read_silver(spark, silver, name) for name in SILVER_TABLES}
     return audit(raw, stored)

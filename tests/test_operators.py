@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from crashlens.operators import (
+    apart,
     duplicate_summary,
     first_per_key,
     heavy_keys,
@@ -124,3 +125,18 @@ def test_skew_aware_join_with_a_key_holding_a_third_of_the_rows(spark):
     assert got.count() == want.count()
     assert got.where("k = 7").count() == 0 or got.where("k = 7").count() == many.where("k = 7").count()
     assert sorted(map(tuple, got.select("k", "id", "v").collect())) == sorted(map(tuple, want.select("k", "id", "v").collect()))
+
+
+def test_only_repeated_values_are_shuffled(spark):
+    rows = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "b"), (2, "c")], "k long, v string")
+    single, others = apart(rows, F.col("k"))
+    assert sorted(r["k"] for r in single.collect()) == [1, 3]
+    assert sorted(r["v"] for r in others.collect()) == ["a", "a", "c"]
+    for part in (single, others):
+        assert "Exchange hashpartitioning" not in part._jdf.queryExecution().toString()
+
+
+def test_all_rows_count_as_repeated_where_very_many_are(spark, monkeypatch):
+    monkeypatch.setattr("crashlens.operators.cleaning.MOST_REPEATED", 1)
+    single, others = apart(spark.createDataFrame([(k,) for k in (1, 1, 2, 2, 3)], "k long"), F.col("k"))
+    assert single.count() == 0 and others.count() == 5
