@@ -62,10 +62,12 @@ def orphan_audit(children: Mapping[str, DataFrame], parent_keys: DataFrame, key:
     reduced to one row per key with its row count, so heavy keys cost nothing extra;
     the join with the parent keys is then one-to-one.
     """
-    parents = parent_keys.select(key).distinct().withColumn("_known", F.lit(True))
+    # Given a number of parts of its own, Spark doesn't merge them into a few large ones, which take much memory to sort.
+    n_parts = 2 * int(parent_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parents = parent_keys.select(key).distinct().repartition(n_parts, key).withColumn("_known", F.lit(True))
     parts = []
     for name, df in children.items():
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).repartition(n_parts, key)
         flagged = per_key.join(parents, key, "left")
         parts.append(
             flagged.select(

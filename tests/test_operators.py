@@ -127,6 +127,14 @@ def test_skew_aware_join_with_a_key_holding_a_third_of_the_rows(spark):
     assert sorted(map(tuple, got.select("k", "id", "v").collect())) == sorted(map(tuple, want.select("k", "id", "v").collect()))
 
 
+def test_orphans_are_sought_in_parts_that_stay_small(spark):
+    keys = spark.createDataFrame([(k,) for k in (1, 2, 2, 3)], "k long")
+    audit = orphan_audit({"c": keys}, keys.where("k < 3"), "k")
+    assert [tuple(r) for r in audit.collect()] == [("c", 4, 1, 1, 25.0)]
+    # Spark never merges parts whose number was given, so both sides of the join keep theirs.
+    assert audit._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_only_repeated_values_are_shuffled(spark):
     rows = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "b"), (2, "c")], "k long, v string")
     single, others = apart(rows, F.col("k"))
