@@ -9,6 +9,9 @@ sends each of its distinct n-grams once, with its number, to the n-gram's partit
 where all chunks' numbers are added and sent back.  Both ways the n-grams of a chunk and
 partition are one packed row, in the order of their hashes, so counts return without
 their n-grams.  The chunk joined with its counts then gives one sum per document.
+
+A hash has ``HASH_BITS`` bits, as its length makes up most of what is sent.  In a corpus
+of 10 billion different n-grams, about two in a million share theirs with another.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from crashlens.llm.tables import read_table, stored
 
 ORDER = 2
 DISCOUNT = 0.4
+HASH_BITS = 52
 CHUNK_BYTES = 4_000_000
 PARTITION_BYTES = 8_000_000
 
@@ -51,7 +55,7 @@ def ngrams(texts: list[bytes], order: int) -> tuple[np.ndarray, list[np.ndarray]
         longer[1:] = mixed(found[-1][:-1] * np.uint64(3) + words[1:] + np.uint64(n)) | np.uint64(1)
         longer[1:][(doc[1:] != doc[:-1]) | (found[-1][:-1] == 0)] = 0
         found.append(longer)
-    return doc, found
+    return doc, [np.maximum(f >> np.uint64(64 - HASH_BITS), (f != 0).astype(np.uint64)) for f in found]
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
                 ids = [None if pd.isna(i) else int(i) for i in batch["id"].iloc[some]]
                 yield pd.DataFrame({"chunk": [part * 2**32 + number], "ids": [ids], "lengths": [[len(data[i]) for i in some]],
                                     "n_words": len(word_hashes(np.frombuffer(b" ".join(data[i] for i in some) or b" ", np.uint8))[0]),
-                                    "texts": [zstandard.compress(b"".join(data[i] for i in some), 3)]})
+                                    "texts": [zstandard.compress(b"".join(data[i] for i in some), 6)]})
                 number += 1
 
     return texts.mapInPandas(run, "chunk long, ids array<long>, lengths array<long>, n_words long, texts binary")
@@ -80,7 +84,7 @@ def _texts(lengths: np.ndarray, data: bytes) -> list[bytes]:
 
 def _shared_counts(chunks: DataFrame, order: int, bits: int) -> DataFrame:
     """For every chunk and partition, how often the corpus has each of the chunk's n-grams there."""
-    shift = np.uint64(64 - bits)
+    shift = np.uint64(HASH_BITS - bits)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
@@ -117,7 +121,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     size = F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n)
     total, n_corpus = (x or 0 for x in chunks.agg(F.sum(size), F.sum("n_words")).first())
     counts = _shared_counts(chunks, order, int(total // PARTITION_BYTES).bit_length())
-    counts = stored(counts.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts")), "ngram-counts")
+    # Joined at once, counts are shuffled to their chunks only once; what is stored is the short result.
+    counts = counts.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counts"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with np.errstate(over="ignore"):
@@ -127,23 +132,31 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     n, logs = _chunk_scores(_texts(lengths, texts), known.astype(np.int64), order, discount, n_corpus)
                     yield pd.DataFrame({"id": pd.array([None if pd.isna(i) else int(i) for i in ids], dtype="Int64"), "n_words": n, "log_score": logs})
 
-    return chunks.join(counts, "chunk", "left").select("ids", "lengths", "texts", F.col("counts")).mapInPandas(
+    scores = chunks.join(counts, "chunk", "left").select("ids", "lengths", "texts", F.col("counts")).mapInPandas(
         score, "id long, n_words long, log_score double")
+    return stored(scores, "text-scores")
 
 
 def _chunk_scores(texts: list[bytes], counts: np.ndarray, order: int, discount: float, n_corpus: int) -> tuple[np.ndarray, np.ndarray]:
     """Words and summed log scores of a chunk's texts; ``counts`` are those of its sorted distinct n-grams."""
     doc, grams = ngrams(texts, order)
-    distinct = np.unique(np.concatenate(grams))
-    distinct = distinct[distinct != 0]
     n_words = np.bincount(doc, minlength=len(texts))
-    if not len(distinct):
+    if not len(doc):
         return n_words, np.zeros(len(texts))
+    # Each n-gram's place among the distinct ones, from 1; place 0 means that there is none.
+    hashes = np.concatenate(grams)
+    by_hash = np.argsort(hashes)
+    place = np.empty(len(hashes), np.int64)
+    place[by_hash] = np.cumsum(np.diff(hashes[by_hash], prepend=np.uint64(0)) != 0)
     elsewhere = []
-    for g in grams:
-        place = np.where(g == 0, len(distinct), np.searchsorted(distinct, g))
-        _, which, own = np.unique(doc * (len(distinct) + 1) + place, return_inverse=True, return_counts=True)
-        elsewhere.append(np.where(g == 0, 0, counts[np.minimum(place, len(distinct) - 1)] - own[which]))
+    for at in np.split(place, order):
+        # Words of a document follow each other, so its equal n-grams are side by side when sorted by place and word.
+        word = np.sort(at << 32 | np.arange(len(at))) & (2**32 - 1)
+        first = np.flatnonzero((np.diff(at[word], prepend=-1) != 0) | (np.diff(doc[word], prepend=-1) != 0))
+        times = np.diff(first, append=len(at))
+        own = np.empty(len(at), np.int64)
+        own[word] = np.repeat(times, times)
+        elsewhere.append(np.where(at == 0, 0, counts[at - 1] - own))
     rest = np.maximum(1, n_corpus - n_words[doc])
     score, factor, open_ = np.zeros(len(doc)), np.ones(len(doc)), np.ones(len(doc), bool)
     for n in range(order, 0, -1):

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from crashlens.llm.backoff_scores import language_model_scores, score_texts
+from crashlens.llm.backoff_scores import _packed, language_model_scores, ngrams, score_texts
 from crashlens.llm.bpe import VOCABULARY_FILE, decode, encode, read_vocabulary
 from crashlens.llm.jaccard_join import _prefix_keys, similar_text_groups
 from crashlens.llm.line_runs import remove_repeated_runs
@@ -168,6 +168,13 @@ def test_scores_depend_on_two_words_before(spark, tmp_path):
     assert scores[0] > scores[6]
 
 
+def test_ngrams_take_less_than_five_bytes_each():
+    with np.errstate(over="ignore"):
+        sent = np.unique(np.concatenate(ngrams([b" ".join(b"%d" % i for i in range(200_000))], 3)[1]))
+    assert len(sent) == 1 + 200_000 + 199_999 + 199_998
+    assert len(_packed(np.diff(sent, prepend=np.uint64(0)))) < 5 * len(sent)
+
+
 def test_registered_token_files_agree_with_the_tokenizers_library(spark, tmp_path):
     texts = ["a plain text\nof two lines", "two  blanks,\ttab and\u00a0more ", None, "", "end <|endoftext|> mark", "\n\nlines \n", "it's"]
     docs = spark.createDataFrame([(10 * i, t) for i, t in enumerate(texts * 3)], "doc_id long, text string")
