@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 
-from crashlens.plans.risk import accident_evidence, fit_risk, serious_accident_risk, with_risk
+from crashlens.plans.risk import accident_evidence, code_vectors, fit_risk, serious_accident_risk, with_risk
 from crashlens.plans.cleaning import clean_all
 from crashlens.sources.schemas import ACCIDENTS, PERSONS, ROADS, VEHICLES
 from crashlens.sources.tables import read_raw
@@ -49,3 +49,11 @@ def test_same_outcome_everywhere_one_accident_and_none(spark, workdir):
     assert [tuple(r) for r in single] == [(7, 2, False, 0.5)]
     assert serious_accident_risk(clean(spark, []), f"{workdir}/c").collect() == []
     assert fit_risk(spark.createDataFrame([], "evidence array<string>, is_serious boolean")) is None
+
+
+def test_codes_of_most_accidents_are_told_by_their_absence(spark):
+    rows = [(i, ["lum=1", "dep='\\"]) for i in range(8)] + [(8, ["lum=1", "dep=2"]), (9, ["lum=5", "dep='\\"])]
+    accidents = spark.createDataFrame(rows, "Num_Acc long, evidence array<string>")
+    found = {r["Num_Acc"]: (set(r["unusual"]), r["codes"].numNonzeros()) for r in code_vectors(accidents).transform(accidents).collect()}
+    assert found == {i: (set(), 0) for i in range(8)} | {
+        8: ({"not dep='\\", "dep=2"}, 2), 9: ({"not lum=1", "lum=5"}, 2)}
