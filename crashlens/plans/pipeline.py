@@ -23,9 +23,9 @@ from crashlens.plans.cleaning import (
     rejected_persons,
 )
 from crashlens.plans.facts import PERSON_FACTS_CTE, accident_outcomes
-from crashlens.session import ensure_checkpoint_dir, fresh_folder
+from crashlens.session import fresh_folder
 from crashlens.sources.schemas import SILVER_TABLES
-from crashlens.sources.tables import PUBLISHED_FILES, load_published_files, read_silver, row_counts, write_table, write_tables
+from crashlens.sources.tables import PUBLISHED_FILES, kept, load_published_files, read_silver, row_counts, write_table, write_tables
 
 GOLD_REPORTS = (
     "severity_by_weather",
@@ -61,8 +61,8 @@ def write_silver_tables(raw: dict[str, DataFrame], silver: str, names: Sequence[
 
 
 def gold_reports(accidents: DataFrame, persons: DataFrame, roads: DataFrame) -> dict[str, DataFrame]:
-    """The six gold reports from cleaned tables.  The rolled-up facts are checkpointed once and shared."""
-    outcomes = accident_outcomes(accidents, persons, ["dep", "atm", "heure", "date_accident"]).checkpoint()
+    """The six gold reports from cleaned tables.  The rolled-up facts are written once and shared."""
+    outcomes = kept(accident_outcomes(accidents, persons, ["dep", "atm", "heure", "date_accident"]), "accident-outcomes")
     return {
         "severity_by_weather": reports.severity_by_weather(outcomes),
         "road_category_profile": reports.road_category_profile(reports.with_roads(outcomes, roads)),
@@ -75,7 +75,6 @@ def gold_reports(accidents: DataFrame, persons: DataFrame, roads: DataFrame) ->
 
 def gold_build(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Write the six gold reports from the silver layer; return each report's written row count."""
-    ensure_checkpoint_dir(spark)
     tables = {name: read_silver(spark, silver, name) for name in ("accidents", "persons", "roads")}
     built = gold_reports(tables["accidents"], tables["persons"], tables["roads"])
     write_tables([(built[name], f"{gold}/{name}", ()) for name in GOLD_REPORTS])

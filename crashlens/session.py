@@ -39,14 +39,6 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder if it has none."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one run's outputs."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
